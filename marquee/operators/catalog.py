@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import parse_release_date
 from marquee.functions.genres import flag_column, flags_to_labels, genre_dictionary
+from marquee.operators.users import lookup_user
 
 CATALOG_COLUMNS = ["movie_id", "title", "release_date", "url", "genre"]
 # Total order for paging: id, then title, then url, nulls first; the rest only breaks exact ties.
@@ -88,13 +89,13 @@ def page_after(catalog: DataFrame, after: int | None, size: int = 12) -> DataFra
 def browse_page(catalog: DataFrame, users: DataFrame, user_id: int, page: int = 1, size: int = 12) -> DataFrame:
     """If the user exists, one catalog page with the user's profile, page and page count.
 
-    The profile side is at most one row (``limit(1)``) and the count one row, so both joins are
+    The profile side is at most one row (one per id) and the count one row, so both joins are
     broadcast equi-joins on the user id; an unknown user gives no rows.
     """
     if page < 1:
         raise ValueError(f"page must be at least 1, got {page}")
     require_size(size)
-    profile = users.where(F.col("user_id") == F.lit(user_id)).limit(1)
+    profile = lookup_user(users, user_id)
     pages = catalog.agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).cast("bigint").alias("total_pages"))
     rows = page_after_offset(catalog, (page - 1) * size, size)
     keyed = rows.withColumn("user_id", F.lit(user_id).cast("bigint"))

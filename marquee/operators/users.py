@@ -19,8 +19,12 @@ def recoded_users(users: DataFrame) -> DataFrame:
 
 
 def lookup_user(users: DataFrame, user_id: int) -> DataFrame:
-    """One profile row for the id, or no row; the id filter is pushed to the scan."""
-    return users.where(F.col("user_id") == F.lit(user_id)).limit(1).select(*PROFILE_COLUMNS)
+    """One profile row for the id, or no row; the id filter is pushed to the scan.
+
+    When rows with the id differ, the smallest (age, gender, occupation, zip) is returned, so
+    repeated lookups agree.
+    """
+    return one_profile_per_user(users.where(F.col("user_id") == F.lit(user_id)))
 
 
 def one_profile_per_user(users: DataFrame) -> DataFrame:

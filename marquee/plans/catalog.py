@@ -85,3 +85,100 @@ def validate_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct movies and dated movies per dictionary genre."""
     return cat.catalog_by_genre(load_catalog(spark, tables_dir), read_table(spark, tables_dir, "genres"))
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns, over the raw tables as views.
+# The catalog is written out once and reused as a common table expression.
+_FLAG_LIST = ", ".join(f"g{i:02d}" for i in range(18))
+CATALOG_SQL = f"""
+SELECT m.movie_id, m.title,
+       CASE WHEN regexp_full_match(m.release_date,
+                 '[0-9]{{1,2}}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{{4}}')
+            THEN CAST(try_strptime(m.release_date, '%d-%b-%Y') AS DATE) END AS release_date,
+       m.url,
+       list_filter(list_transform(range(1, 19),
+                   lambda i: CASE WHEN [{_FLAG_LIST}][i] = '1' THEN d.names[i] END),
+                   lambda x: x IS NOT NULL) AS genre
+FROM movies m, (SELECT list(genre ORDER BY line_no) AS names FROM genres) d
+"""
+
+ITEM_CATALOG_SQL = CATALOG_SQL
+
+FLAGS_TO_LABELS_SQL = f"SELECT movie_id, genre FROM ({CATALOG_SQL})"
+
+CAST_ITEM_ID_SQL = "SELECT DISTINCT movie_id, TRY_CAST(movie_id AS INTEGER) AS movie_id_int FROM movies"
+
+PARSE_RELEASE_DATE_SQL = """
+SELECT DISTINCT release_date,
+       CASE WHEN regexp_full_match(release_date,
+                 '[0-9]{1,2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+            THEN CAST(try_strptime(release_date, '%d-%b-%Y') AS DATE) END AS parsed
+FROM movies
+"""
+
+FORMAT_RELEASE_DATE_SQL = f"""
+SELECT DISTINCT release_date, strftime(release_date, '%Y-%m-%d') AS iso FROM ({CATALOG_SQL})
+"""
+
+RECODE_OCCUPATION_SQL = """
+SELECT DISTINCT occupation, CASE WHEN occupation = 'Other' THEN 'other' ELSE occupation END AS recoded
+FROM users
+"""
+
+COUNT_ITEMS_SQL = "SELECT count(*) AS items FROM movies"
+
+PAGE_COUNT_SQL = "SELECT 12 AS size, CAST(ceil(count(*) / 12.0) AS BIGINT) AS total_pages FROM movies"
+
+PAGINATE_ITEMS_SQL = f"""
+SELECT row_number() OVER (ORDER BY movie_id NULLS FIRST, title NULLS FIRST, url NULLS FIRST,
+                                   release_date NULLS FIRST) AS pos, *
+FROM ({CATALOG_SQL}) QUALIFY pos <= 12
+"""
+
+PAGINATE_BY_KEY_SQL = f"""
+SELECT * FROM ({CATALOG_SQL}) WHERE movie_id > 100
+ORDER BY movie_id NULLS FIRST, title NULLS FIRST, url NULLS FIRST, release_date NULLS FIRST LIMIT 12
+"""
+
+BROWSE_PAGE_SQL = f"""
+WITH page AS (
+  SELECT * FROM ({CATALOG_SQL})
+  ORDER BY movie_id NULLS FIRST, title NULLS FIRST, url NULLS FIRST, release_date NULLS FIRST LIMIT 12),
+profile AS (
+  SELECT * FROM users WHERE user_id = 123
+  ORDER BY age NULLS FIRST, gender NULLS FIRST, occupation NULLS FIRST, zip NULLS FIRST LIMIT 1)
+SELECT p.*, u.user_id, u.age, u.gender, u.occupation, u.zip, 1 AS page,
+       (SELECT CAST(ceil(count(*) / 12.0) AS BIGINT) FROM movies) AS total_pages
+FROM page p, profile u
+"""
+
+_FLAG_OK = " AND ".join(f"coalesce(g{i:02d} IN ('0', '1'), false)" for i in range(18))
+_FLAG_ON = " OR ".join(f"coalesce(g{i:02d} = '1', false)" for i in range(18))
+VALIDATE_CATALOG_SQL = f"""
+WITH g AS (SELECT *, count(*) AS copies FROM movies GROUP BY ALL),
+v AS (SELECT movie_id, count(*) AS versions FROM g WHERE movie_id IS NOT NULL GROUP BY movie_id),
+r AS (
+  SELECT g.movie_id, g.title, g.release_date, g.copies,
+    list_filter([
+      CASE WHEN g.copies > 1 THEN 'repeated_row' END,
+      CASE WHEN coalesce(v.versions, 1) > 1 THEN 'conflicting_id' END,
+      CASE WHEN g.title IS NULL OR trim(g.title) = '' THEN 'null_title' END,
+      CASE WHEN g.release_date IS NOT NULL AND g.release_date <> ''
+            AND NOT (regexp_full_match(g.release_date,
+                 '[0-9]{{1,2}}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{{4}}')
+                 AND try_strptime(g.release_date, '%d-%b-%Y') IS NOT NULL) THEN 'bad_date' END,
+      CASE WHEN NOT ({_FLAG_OK}) THEN 'bad_flag' END,
+      CASE WHEN NOT ({_FLAG_ON}) THEN 'no_genre' END], lambda x: x IS NOT NULL) AS issues
+  FROM g LEFT JOIN v ON g.movie_id = v.movie_id)
+SELECT * FROM r WHERE len(issues) > 0
+"""
+
+CATALOG_BY_GENRE_SQL = f"""
+WITH c AS ({CATALOG_SQL}),
+mg AS (SELECT DISTINCT movie_id, unnest(genre) AS genre FROM c WHERE movie_id IS NOT NULL),
+d AS (SELECT movie_id, max(CASE WHEN release_date IS NOT NULL THEN 1 ELSE 0 END) AS dated
+      FROM c WHERE movie_id IS NOT NULL GROUP BY movie_id)
+SELECT g.genre, count(mg.movie_id) AS movies, coalesce(sum(d.dated), 0) AS dated
+FROM genres g LEFT JOIN mg ON mg.genre = g.genre LEFT JOIN d ON d.movie_id = mg.movie_id
+GROUP BY g.genre
+"""

@@ -85,3 +85,71 @@ def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users and movies the deployed model cannot score, with the rating rows affected."""
     uf, itf = _model(spark, tables_dir)
     return sc.cold_start_report(read_table(spark, tables_dir, "ratings"), uf, itf)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables as views.
+_VALID = """
+SELECT * FROM ratings
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND timestamp IS NOT NULL AND rating BETWEEN 1 AND 5
+"""
+_DOT = "CAST(list_dot_product(CAST(u.features AS DOUBLE[]), CAST(i.features AS DOUBLE[])) AS FLOAT)"
+
+ALS_PREDICT_SQL = f"""
+SELECT r.user_id, r.movie_id, r.rating, {_DOT} AS prediction
+FROM ratings r JOIN user_factors u ON u.id = r.user_id JOIN item_factors i ON i.id = r.movie_id
+"""
+
+RMSE_SQL = f"""
+SELECT count(*) AS rows, sqrt(avg(power(r.rating - {_DOT}, 2))) AS rmse
+FROM ({_VALID}) r JOIN user_factors u ON u.id = r.user_id JOIN item_factors i ON i.id = r.movie_id
+"""
+
+ALS_KNOWN_ITEMS_SQL = "SELECT id FROM item_factors"
+
+CANDIDATE_PAIRS_SQL = "SELECT CAST(123 AS BIGINT) AS user_id, id AS movie_id FROM item_factors"
+
+UNRATED_ITEMS_SQL = """
+SELECT id FROM item_factors
+WHERE id NOT IN (SELECT movie_id FROM ratings WHERE user_id = 123 AND movie_id IS NOT NULL)
+"""
+
+RECOMMEND_UNRATED_FOR_USER_SQL = f"""
+SELECT u.id AS user_id, i.id AS movie_id, {_DOT} AS als_prediction
+FROM user_factors u JOIN item_factors i ON u.id = 123
+WHERE i.id NOT IN (SELECT movie_id FROM ratings WHERE user_id = 123 AND movie_id IS NOT NULL)
+"""
+
+_TOP_K = f"""
+SELECT u.id AS user_id,
+       CAST(row_number() OVER (PARTITION BY u.id ORDER BY {_DOT} DESC, i.id) AS INTEGER) AS rank,
+       i.id AS movie_id, {_DOT} AS score
+FROM user_factors u JOIN item_factors i ON true
+WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.id AND r.movie_id = i.id)
+  {{user_filter}}
+QUALIFY rank <= 10
+"""
+
+RECOMMEND_TOP_K_SQL = _TOP_K.format(user_filter="")
+
+
+def _with_titles_sql() -> str:
+    from marquee.plans.catalog import CATALOG_SQL
+
+    top = _TOP_K.format(user_filter="AND u.id = 123")
+    return f"""
+WITH t AS ({top}),
+c AS (SELECT movie_id, title, genre FROM ({CATALOG_SQL})
+      QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY title NULLS FIRST, genre NULLS FIRST) = 1)
+SELECT t.rank, t.movie_id, t.score, c.title, c.genre FROM t LEFT JOIN c USING (movie_id)
+"""
+
+
+RECOMMEND_WITH_TITLES_SQL = _with_titles_sql()
+
+COLD_START_REPORT_SQL = f"""
+SELECT 'user' AS side, count(DISTINCT user_id) AS ids, count(*) AS rows
+FROM ({_VALID}) WHERE user_id NOT IN (SELECT id FROM user_factors)
+UNION ALL
+SELECT 'item', count(DISTINCT movie_id), count(*)
+FROM ({_VALID}) WHERE movie_id NOT IN (SELECT id FROM item_factors)
+"""

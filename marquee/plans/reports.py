@@ -85,3 +85,94 @@ def split_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored ratings with their train or test side."""
     return rt.split_holdout(rt.stored_side(_ratings(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables as views.
+VALID_RATINGS_SQL = """
+SELECT * FROM ratings
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND timestamp IS NOT NULL AND rating BETWEEN 1 AND 5
+"""
+_DAY = "CASE WHEN timestamp >= 0 AND timestamp < 253402300800 THEN DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) END"
+_BUCKET = "CAST(('0x' || substr(md5(concat_ws(':', {seed}, user_id, movie_id)), 1, 8)) AS BIGINT) % 100"
+
+RATINGS_BY_MOVIE_SQL = f"""
+SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating, count(DISTINCT user_id) AS raters
+FROM ({VALID_RATINGS_SQL}) GROUP BY movie_id
+"""
+
+RATINGS_BY_USER_SQL = f"""
+SELECT user_id, count(*) AS ratings, avg(rating) AS mean_rating, count(DISTINCT movie_id) AS movies,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM ({VALID_RATINGS_SQL}) GROUP BY user_id
+"""
+
+
+def _genre_sql() -> str:
+    from marquee.plans.catalog import CATALOG_SQL
+
+    return f"""
+WITH mg AS (SELECT DISTINCT movie_id, unnest(genre) AS genre FROM ({CATALOG_SQL}) WHERE movie_id IS NOT NULL)
+SELECT genre, count(*) AS ratings, avg(rating) AS mean_rating, count(DISTINCT user_id) AS raters
+FROM ({VALID_RATINGS_SQL}) r JOIN mg USING (movie_id) GROUP BY genre
+"""
+
+
+RATINGS_BY_GENRE_SQL = _genre_sql()
+
+RATINGS_BY_DEMOGRAPHIC_SQL = f"""
+WITH p AS (
+  SELECT user_id, any_value(gender) AS gender,
+         any_value(CASE WHEN age BETWEEN 1 AND 119 THEN CAST(10 * floor(age / 10) AS INTEGER) END) AS age_band,
+         any_value(CASE WHEN occupation = 'Other' THEN 'other' ELSE occupation END) AS occupation
+  FROM (SELECT DISTINCT * FROM users WHERE user_id IS NOT NULL)
+  GROUP BY user_id HAVING count(*) = 1)
+SELECT p.gender, p.age_band, p.occupation, count(*) AS ratings, avg(r.rating) AS mean_rating,
+       count(DISTINCT r.user_id) AS raters
+FROM ({VALID_RATINGS_SQL}) r LEFT JOIN p USING (user_id)
+GROUP BY p.gender, p.age_band, p.occupation
+"""
+
+RATINGS_BY_DAY_SQL = f"""
+SELECT day, count(*) AS ratings, avg(rating) AS mean_rating, count(DISTINCT user_id) AS raters,
+       count(DISTINCT movie_id) AS movies
+FROM (SELECT *, {_DAY} AS day FROM ({VALID_RATINGS_SQL})) WHERE day IS NOT NULL GROUP BY day
+"""
+
+
+def _popular_sql() -> str:
+    from marquee.plans.catalog import CATALOG_SQL
+
+    return f"""
+WITH s AS (SELECT movie_id, count(DISTINCT user_id) AS raters, avg(rating) AS mean_rating
+           FROM ({VALID_RATINGS_SQL}) GROUP BY movie_id),
+t AS (SELECT movie_id, min(title) AS title FROM ({CATALOG_SQL}) GROUP BY movie_id)
+SELECT CAST(row_number() OVER (ORDER BY raters DESC, movie_id) AS INTEGER) AS rank, s.movie_id, raters,
+       mean_rating, t.title
+FROM s LEFT JOIN t USING (movie_id) QUALIFY rank <= 20
+"""
+
+
+POPULAR_MOVIES_TOP_K_SQL = _popular_sql()
+
+EPOCH_TO_DAY_SQL = f"SELECT DISTINCT timestamp, CAST({_DAY} AS VARCHAR) AS day FROM ratings"
+
+TRAINING_TRIPLES_SQL = "SELECT user_id, movie_id, rating FROM ratings"
+
+USER_HISTORY_SQL = "SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id = 123 AND movie_id IS NOT NULL"
+
+LATEST_RATING_PER_PAIR_SQL = f"""
+SELECT user_id, movie_id, rating, timestamp FROM ({VALID_RATINGS_SQL})
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY timestamp DESC, rating DESC) = 1
+"""
+
+SPLIT_INGEST_SQL = f"""
+SELECT user_id, movie_id, rating, timestamp, {_BUCKET.format(seed=42)} AS bucket,
+       CASE WHEN {_BUCKET.format(seed=42)} < 70 THEN 'stored' ELSE 'export' END AS side
+FROM ratings
+"""
+
+SPLIT_HOLDOUT_SQL = f"""
+SELECT user_id, movie_id, rating, timestamp,
+       CASE WHEN {_BUCKET.format(seed=43)} < 80 THEN 'train' ELSE 'test' END AS side
+FROM ratings WHERE {_BUCKET.format(seed=42)} < 70
+"""

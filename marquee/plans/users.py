@@ -21,3 +21,24 @@ def lookup_users_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_profile_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User ids with several profile rows, and how many distinct versions they have."""
     return usr.profile_conflicts(read_table(spark, tables_dir, "users"))
+
+
+# Reference SQL (DuckDB dialect). Where rows with one id differ, the smallest profile is chosen.
+_ONE_PROFILE = """
+SELECT user_id, age, gender, occupation, zip FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY age NULLS FIRST, gender NULLS FIRST,
+                               occupation NULLS FIRST, zip NULLS FIRST) AS rn
+  FROM users WHERE user_id IS NOT NULL) WHERE rn = 1
+"""
+
+LOOKUP_USER_SQL = f"SELECT * FROM ({_ONE_PROFILE}) WHERE user_id = 123"
+
+LOOKUP_USERS_BATCH_SQL = f"""
+SELECT * FROM ({_ONE_PROFILE}) WHERE user_id IN (SELECT user_id FROM ratings WHERE user_id IS NOT NULL)
+"""
+
+USER_PROFILE_CONFLICTS_SQL = """
+SELECT user_id, sum(n) AS copies, count(*) AS versions
+FROM (SELECT user_id, age, gender, occupation, zip, count(*) AS n FROM users GROUP BY ALL)
+GROUP BY user_id HAVING sum(n) > 1
+"""
