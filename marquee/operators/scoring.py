@@ -188,7 +188,8 @@ def _user_rows(user_factors: DataFrame, history: DataFrame, users: DataFrame | N
 
 
 def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame,
-                    k: int = 10, users: DataFrame | None = None) -> DataFrame:
+                    k: int = 10, users: DataFrame | None = None, user_block: int = USER_BLOCK,
+                    item_block: int = ITEM_BLOCK) -> DataFrame:
     """Per user with factors: the k best-scored model-known movies the user has not rated.
 
     Ties go to the smaller movie id; rank is 1..k. ``users`` (a DataFrame with ``user_id``)
@@ -200,7 +201,7 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: D
         raise ValueError(f"k must be at least 1, got {k}")
     history = rated_pairs(ratings)
     rows = _user_rows(user_factors, history, users)
-    candidates = _blocked_candidates(rows, item_factors, k, keep_all=False)
+    candidates = _blocked_candidates(rows, item_factors, k, False, user_block, item_block)
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     return (
         candidates.join(history, ["user_id", "movie_id"], "left_anti")
@@ -211,11 +212,11 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: D
 
 
 def score_unrated(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame,
-                  users: DataFrame) -> DataFrame:
+                  users: DataFrame, user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
     """For a batch of users: a prediction for every model-known movie each has not rated."""
     history = rated_pairs(ratings).join(users.select("user_id").distinct(), "user_id", "left_semi")
     rows = _user_rows(user_factors, history, users)
-    candidates = _blocked_candidates(rows, item_factors, 0, keep_all=True)
+    candidates = _blocked_candidates(rows, item_factors, 0, True, user_block, item_block)
     return candidates.join(history, ["user_id", "movie_id"], "left_anti").select(
         "user_id", "movie_id", F.col("score").alias("als_prediction")
     )
