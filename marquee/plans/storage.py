@@ -203,3 +203,48 @@ def replay_rating_feed(spark: SparkSession, tables_dir: str, run_dir: str | None
         "userId", F.col("movie.movieId").alias("movieId"), F.col("movie.title").alias("title"),
         F.col("movie.genres").alias("genres"), "rating", "timestamp",
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables as views.
+_BUCKET42 = "CAST(('0x' || substr(md5(concat_ws(':', 42, user_id, movie_id)), 1, 8)) AS BIGINT) % 100"
+
+SINK_JSONL_SQL = f"""
+SELECT user_id, movie_id, CAST(rating AS BIGINT) AS rating, timestamp FROM ratings WHERE {_BUCKET42} >= 70
+"""
+
+SCAN_RATINGS_JSONL_SQL = SINK_JSONL_SQL
+
+SINK_APPEND_SQL = "SELECT * FROM users UNION ALL SELECT * FROM users"
+
+SINK_ENSURE_TABLE_SQL = "SELECT * FROM ratings"
+
+CLEAN_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, timestamp,
+       CASE WHEN user_id IS NULL THEN 'null_user' WHEN movie_id IS NULL THEN 'null_movie'
+            WHEN rating IS NULL THEN 'null_rating' WHEN rating NOT BETWEEN 1 AND 5 THEN 'rating_out_of_range'
+            WHEN timestamp IS NULL THEN 'null_timestamp' END AS reason
+FROM ratings
+"""
+
+ETL_LOAD_ALL_SQL = f"""
+SELECT 'stored_ratings' AS output, count(*) AS rows FROM ratings WHERE {_BUCKET42} < 70
+UNION ALL SELECT 'ratings_export', count(*) FROM ratings WHERE {_BUCKET42} >= 70
+UNION ALL SELECT 'catalog', count(*) FROM movies
+UNION ALL SELECT 'users', count(*) FROM users
+"""
+
+
+def _catalog_sql() -> str:
+    from marquee.plans.catalog import CATALOG_SQL
+
+    return CATALOG_SQL
+
+
+SCAN_STORE_SQL = _catalog_sql()
+
+UPSERT_CATALOG_SQL = f"""
+SELECT movie_id, title, release_date, url, genre FROM (SELECT DISTINCT * FROM ({_catalog_sql()}))
+WHERE movie_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY title NULLS FIRST, release_date NULLS FIRST,
+                                                        url NULLS FIRST, genre NULLS FIRST) = 1
+"""
