@@ -252,3 +252,21 @@ def cold_start_report(ratings: DataFrame, user_factors: DataFrame, item_factors:
         )
 
     return side("user", "user_id", user_factors).unionByName(side("item", "movie_id", item_factors))
+
+
+def recommend_new_users(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
+                        k: int = 10, reg: float = 0.15) -> DataFrame:
+    """Top-k unseen movies for raters the model has no factors for.
+
+    Their factors are folded in from their valid ratings against the fixed movie factors (one
+    regularised least-squares solve per user), then ranked exactly like ``recommend_top_k``.
+    """
+    from marquee.operators.model import fold_in_users
+
+    valid = valid_ratings(ratings)
+    known = user_factors.select(F.col("id").alias("user_id"))
+    new_rows = valid.join(known, "user_id", "left_anti")
+    folded = fold_in_users(new_rows, item_factors, reg).select(
+        F.col("user_id").alias("id"), F.col("features").cast("array<float>").alias("features")
+    )
+    return recommend_top_k(folded, item_factors, ratings.join(known, "user_id", "left_anti"), k)

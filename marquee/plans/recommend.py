@@ -153,3 +153,9 @@ UNION ALL
 SELECT 'item', count(DISTINCT movie_id), count(*)
 FROM ({_VALID}) WHERE movie_id NOT IN (SELECT id FROM item_factors)
 """
+
+
+def recommend_new_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top-k unseen movies for raters without factors, using factors folded in from their ratings."""
+    uf, itf = _model(spark, tables_dir)
+    return sc.recommend_new_users(read_table(spark, tables_dir, "ratings"), uf, itf, k)

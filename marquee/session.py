@@ -18,17 +18,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     and the master is local, a fresh local folder is created and registered; on a cluster an unset
     folder is an error, because executors on other machines could not see a local path.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
-        return root.rstrip("/")
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a folder that every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="marquee-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     spark.conf.set(CHECKPOINT_CONF, root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -7,6 +7,8 @@ version, so a merge that fails halfway leaves the previous version in place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,32 +67,43 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 _LOG = "_versions"
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> int | None:
-    """Number of the newest committed version, or None for a new collection."""
-    log = f"{collection_path(root, name)}/{_LOG}"
-    if not exists(spark, log):
+def _log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    path = f"{collection_path(root, name)}/{_LOG}"
+    return spark.read.parquet(path) if exists(spark, path) else None
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> tuple[int, str] | None:
+    """(number, folder) of the newest committed version, or None for a new collection."""
+    log = _log(spark, root, name)
+    if log is None:
         return None
-    row = spark.read.parquet(log).agg(F.max("version")).first()
-    return row[0]
+    row = log.agg(F.max(F.struct("version", "folder")).alias("v")).first()["v"]
+    return (row["version"], row["folder"]) if row is not None else None
 
 
 def read_latest(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Rows of the newest version; an empty frame of ``schema`` (or None) for a new collection."""
-    version = latest_version(spark, root, name)
-    if version is None:
+    latest = latest_version(spark, root, name)
+    if latest is None:
         return spark.createDataFrame([], schema) if schema is not None else None
-    return spark.read.parquet(f"{collection_path(root, name)}/v{version:08d}")
+    return spark.read.parquet(f"{collection_path(root, name)}/{latest[1]}")
 
 
-def commit_version(df: DataFrame, root: str, name: str) -> int:
-    """Write ``df`` as the next version, then record it in the version log."""
+def commit_version(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` into a new, uniquely named folder, then record it as the next version.
+
+    Nothing existing is overwritten: a writer that dies before the log entry leaves an
+    unreferenced folder, and readers keep seeing the previous version.
+    """
     spark = df.sparkSession
-    current = latest_version(spark, root, name)
-    version = 1 if current is None else current + 1
+    latest = latest_version(spark, root, name)
+    version = 1 if latest is None else latest[0] + 1
+    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
     base = collection_path(root, name)
-    df.write.mode("overwrite").parquet(f"{base}/v{version:08d}")
-    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{base}/{_LOG}")
-    return version
+    df.write.mode("errorifexists").parquet(f"{base}/{folder}")
+    spark.createDataFrame([(version, folder)], "version int, folder string").write.mode("append").parquet(
+        f"{base}/{_LOG}")
+    return folder
 
 
 def merge_versioned(source: DataFrame, root: str, name: str, combine) -> DataFrame:
@@ -102,5 +115,5 @@ def merge_versioned(source: DataFrame, root: str, name: str, combine) -> DataFra
     """
     spark = source.sparkSession
     current = read_latest(spark, root, name, source.schema).select(*source.columns)
-    version = commit_version(combine(current, source), root, name)
-    return spark.read.parquet(f"{collection_path(root, name)}/v{version:08d}")
+    folder = commit_version(combine(current, source), root, name)
+    return spark.read.parquet(f"{collection_path(root, name)}/{folder}")

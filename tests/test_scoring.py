@@ -64,3 +64,31 @@ def test_single_user_scoring(model):
     rated = {m for u, m, *_ in raw if u == 3 and m is not None}
     assert set(got) == set(items) - rated
     assert score_unrated_for_user(uf, itf, ratings, 41).count() == 0
+
+
+def test_new_users_get_folded_in_recommendations(spark, sf001):
+    from marquee.operators.scoring import recommend_new_users
+    from marquee.session import read_table
+
+    ratings = read_table(spark, sf001, "ratings")
+    uf = read_table(spark, sf001, "user_factors")
+    itf = read_table(spark, sf001, "item_factors")
+    got = recommend_new_users(ratings, uf, itf, k=5).toPandas()
+    known = {r["id"] for r in uf.collect()}
+    items = {r["id"]: np.asarray(r["features"], dtype=np.float64) for r in itf.collect()}
+    raw = ratings.toPandas()
+    valid = raw.dropna()
+    valid = valid[valid.rating.between(1, 5) & ~valid.user_id.isin(known)]
+    want = []
+    for u, sub in valid.groupby("user_id"):
+        sub = sub[sub.movie_id.isin(list(items))]
+        if sub.empty:
+            continue
+        y = np.stack([items[m] for m in sub.movie_id])
+        x = np.linalg.solve(y.T @ y + 0.15 * len(sub) * np.eye(8), y.T @ sub.rating.to_numpy(dtype=np.float64))
+        x = x.astype(np.float32).astype(np.float64)
+        rated = set(raw[(raw.user_id == u) & raw.movie_id.notna()].movie_id)
+        cands = sorted(((float(np.float32(x @ f)), m) for m, f in items.items() if m not in rated),
+                       key=lambda t: (-t[0], t[1]))[:5]
+        want += [(int(u), i + 1, int(m)) for i, (s, m) in enumerate(cands)]
+    assert sorted(zip(got.user_id, got["rank"], got.movie_id)) == sorted(want)
