@@ -248,3 +248,11 @@ WHERE movie_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY title NULLS FIRST, release_date NULLS FIRST,
                                                         url NULLS FIRST, genre NULLS FIRST) = 1
 """
+
+DENSE_ID_MAP_SQL = """
+SELECT 'user' AS side, id, CAST(row_number() OVER (ORDER BY id) - 1 AS INTEGER) AS idx
+FROM (SELECT DISTINCT user_id AS id FROM ratings WHERE user_id IS NOT NULL)
+UNION ALL
+SELECT 'movie', id, CAST(row_number() OVER (ORDER BY id) - 1 AS INTEGER)
+FROM (SELECT DISTINCT movie_id AS id FROM ratings WHERE movie_id IS NOT NULL)
+"""

@@ -26,8 +26,13 @@ def topic(spark, sf01):
     return messages, base
 
 
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def _stage(base: str, upto: int, target: str) -> None:
     """Make files 0..upto-1 visible in ``target`` (a topic folder that grows between runs)."""
+    base, target = _local(base), _local(target)
     os.makedirs(target, exist_ok=True)
     for i in range(upto):
         src = f"{base}/all/part{i}"
@@ -82,10 +87,8 @@ def test_first_delivery_per_payload(spark, topic):
     _stage(base, 6, f"{run}/topic")
     stream = sj.first_deliveries(read_topic_stream(spark, f"{run}/topic", max_files_per_trigger=2))
     run_until_caught_up(stream, f"{run}/_ck", output_mode="update", foreach_batch=changelog_writer(f"{run}/log"))
-    log = spark.read.parquet(f"{run}/log")
-    got = log.groupBy("digest").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("r")) \
-        .select("r.partition", "r.offset")
+    got = sj.first_delivery_table(spark.read.parquet(f"{run}/log"))
     want = (messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
             .groupBy("value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("r"))
-            .select("r.partition", "r.offset"))
+            .select("r.partition", "r.offset", "r.timestamp", "value"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
