@@ -101,3 +101,17 @@ def test_clean_ratings_reasons(spark, odd):
     kept = marked.where(F.col("reason").isNull()).drop("reason")
     assert kept.exceptAll(rt.valid_ratings(ratings)).count() == 0
     assert marked.where("reason = 'rating_out_of_range'").where(F.col("rating").between(1, 5)).count() == 0
+
+
+def test_publish_twice_keeps_offsets_unique(spark):
+    from marquee.sources.topic import publish, read_topic
+
+    path = scratch_path(spark, "topic")
+    # Made-up message texts.
+    msgs = spark.createDataFrame([(f'{{"userId":"{i}"}}',) for i in range(50)], "value string").repartition(3)
+    publish(msgs, path)
+    publish(msgs, path)
+    back = read_topic(spark, path)
+    assert back.count() == 100
+    assert back.select("partition", "offset").distinct().count() == 100
+    assert back.where(F.col("key").isNotNull()).count() == 0
