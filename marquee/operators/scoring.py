@@ -147,15 +147,18 @@ def _block_scores(keep_all: bool, k: int):
 
 
 def _blocked_candidates(user_rows: DataFrame, item_factors: DataFrame, k: int, keep_all: bool,
-                        user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+                        user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK,
+                        n_users: int | None = None) -> DataFrame:
     """Candidate (user, movie, score) rows from a blocked user x item score matrix.
 
     Users are hashed into A blocks and movies into B blocks; each user row is replicated to the
     B movie blocks and each movie row to the A user blocks, and a cogroup on (user block, movie
     block) hands each task one bounded block pair. Scores are computed with BLAS inside the
     task and never shuffled as all pairs; only per-block candidates leave the task.
+    ``n_users`` (an upper bound of the user rows) sizes the user blocks without running the
+    joins that build ``user_rows``.
     """
-    n_users = user_rows.count()
+    n_users = user_rows.count() if n_users is None else n_users
     n_items = item_factors.count()
     if n_users == 0 or n_items == 0:
         return user_rows.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
@@ -201,7 +204,8 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: D
         raise ValueError(f"k must be at least 1, got {k}")
     history = rated_pairs(ratings)
     rows = _user_rows(user_factors, history, users)
-    candidates = _blocked_candidates(rows, item_factors, k, False, user_block, item_block)
+    bound = user_factors.count() if users is None else users.count()
+    candidates = _blocked_candidates(rows, item_factors, k, False, user_block, item_block, bound)
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     return (
         candidates.join(history, ["user_id", "movie_id"], "left_anti")
@@ -216,7 +220,7 @@ def score_unrated(user_factors: DataFrame, item_factors: DataFrame, ratings: Dat
     """For a batch of users: a prediction for every model-known movie each has not rated."""
     history = rated_pairs(ratings).join(users.select("user_id").distinct(), "user_id", "left_semi")
     rows = _user_rows(user_factors, history, users)
-    candidates = _blocked_candidates(rows, item_factors, 0, True, user_block, item_block)
+    candidates = _blocked_candidates(rows, item_factors, 0, True, user_block, item_block, users.count())
     return candidates.join(history, ["user_id", "movie_id"], "left_anti").select(
         "user_id", "movie_id", F.col("score").alias("als_prediction")
     )
