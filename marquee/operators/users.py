@@ -48,14 +48,18 @@ def lookup_users_batch(users: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def stable_profiles(users: DataFrame) -> DataFrame:
-    """Profiles of ids whose users rows all agree; conflicting ids are left out."""
+    """Profiles of ids whose users rows all agree; conflicting ids are left out.
+
+    The rows of an id agree exactly when their smallest and largest profile are equal (nulls
+    equal to nulls), so one combinable aggregation per id decides it in a single shuffle.
+    """
+    profile = F.struct(*PROFILE_COLUMNS[1:])
     return (
         users.where(F.col("user_id").isNotNull())
-        .distinct()
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("versions"), F.first(F.struct(*PROFILE_COLUMNS[1:])).alias("p"))
-        .where(F.col("versions") == 1)
-        .select("user_id", "p.*")
+        .agg(F.min(profile).alias("lo"), F.max(profile).alias("hi"))
+        .where(F.col("lo").eqNullSafe(F.col("hi")))
+        .select("user_id", "lo.*")
     )
 
 
