@@ -10,9 +10,11 @@ from marquee.functions.genres import flag_column, flags_to_labels, genre_diction
 from marquee.operators.users import lookup_user
 
 CATALOG_COLUMNS = ["movie_id", "title", "release_date", "url", "genre"]
-# Total order for paging: id, then title, then url, nulls first; the rest only breaks exact ties.
+
+
 def page_order() -> list:
-    """Sort keys of catalog pages."""
+    """Sort keys of catalog pages: id, then title, then url, nulls first; the release date only
+    breaks ties between rows equal in all three."""
     return [F.col(c).asc_nulls_first() for c in ("movie_id", "title", "url", "release_date")]
 
 

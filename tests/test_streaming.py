@@ -92,3 +92,46 @@ def test_first_delivery_per_payload(spark, topic):
             .groupBy("value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("r"))
             .select("r.partition", "r.offset", "r.timestamp", "value"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_recommendations_drop_the_rated_movie(spark, sf001):
+    from marquee.plans.streams import stream_recommend
+    from marquee.operators.scoring import recommend_top_k
+    from marquee.functions.events import typed_id
+
+    got = stream_recommend(spark, sf001).toPandas()
+    top = recommend_top_k(read_table(spark, sf001, "user_factors"), read_table(spark, sf001, "item_factors"),
+                          read_table(spark, sf001, "ratings"), 10).toPandas()
+    lists = {u: list(g.sort_values("rank").movie_id) for u, g in top.groupby("user_id")}
+    events = decode_messages(read_table(spark, sf001, "rating_messages")).select(
+        "partition", "offset", typed_id(F.col("userId")).alias("u"), typed_id(F.col("movie.movieId")).alias("m")
+    ).toPandas().dropna()
+    want = []
+    for e in events.itertuples():
+        rest = [m for m in lists.get(int(e.u), []) if m != int(e.m)]
+        want += [(e.partition, e.offset, int(e.u), i + 1, m) for i, m in enumerate(rest)]
+    have = sorted(zip(got.partition, got.offset, got.user_id, got["rank"], got.movie_id))
+    assert have == sorted(want)
+
+
+def test_model_monitor_matches_brute_force(spark, sf001):
+    import numpy as np
+    import pandas as pd
+
+    from marquee.plans.events import model_monitor
+
+    got = model_monitor(spark, sf001).toPandas().set_index("day")
+    events = valid_typed_events(read_table(spark, sf001, "rating_messages")).toPandas()
+    uf = {r["id"]: np.asarray(r["features"], dtype=np.float64) for r in read_table(spark, sf001, "user_factors").collect()}
+    itf = {r["id"]: np.asarray(r["features"], dtype=np.float64) for r in read_table(spark, sf001, "item_factors").collect()}
+    events["day"] = pd.to_datetime(events.ts, unit="s").dt.date
+    for day, sub in events.groupby("day"):
+        scored = [(r.rating, float(np.float32(uf[r.user_id] @ itf[r.movie_id]))) for r in sub.itertuples()
+                  if r.user_id in uf and r.movie_id in itf]
+        row = got.loc[day]
+        assert row.events == len(sub) and row.scored == len(scored)
+        if scored:
+            assert abs(row.rmse - float(np.sqrt(np.mean([(a - b) ** 2 for a, b in scored])))) < 1e-9
+        else:
+            assert pd.isna(row.rmse)
+    assert len(got) == events.day.nunique()
