@@ -42,3 +42,16 @@ def test_accents_are_not_folded(catalog):
 def test_best_match_has_catalog_columns(catalog):
     row = best_title_match(catalog, "orbit harbour").first()
     assert row["movie_id"] == 11 and row["url"] == "http://example.org/11" and row["genre"] == []
+
+
+def test_stored_index_gives_the_same_ranking(spark, catalog):
+    from marquee.operators.search import rank_matches, read_title_index, score_postings, write_title_index
+    from marquee.session import scratch_path
+
+    path = scratch_path(spark, "title-index")
+    write_title_index(catalog, path)
+    postings, stats = read_title_index(spark, path)
+    assert ranked(rank_matches(score_postings(postings, stats, "CAFÉ 1990"))) == [
+        (10, 1.203973), (11, 0.693147), (12, 0.544616)]
+    plan = score_postings(postings, stats, "orbit")._jdf.queryExecution().executedPlan().toString()
+    assert "In(term, [orbit])" in plan or "EqualTo(term,orbit)" in plan
