@@ -135,3 +135,30 @@ def test_model_monitor_matches_brute_force(spark, sf001):
         else:
             assert pd.isna(row.rmse)
     assert len(got) == events.day.nunique()
+
+
+def test_stream_source_and_decode_equal_batch(spark, sf01):
+    from marquee.operators.events import decode_messages_with_corrupt
+    from marquee.plans.streams import stream_decode, stream_source
+
+    messages = read_table(spark, sf01, "rating_messages")
+    raw = stream_source(spark, sf01)
+    want_raw = messages.select("partition", "offset", F.col("value").cast("string").alias("value"), "timestamp")
+    assert raw.exceptAll(want_raw).count() == 0 and want_raw.exceptAll(raw).count() == 0
+    decoded = stream_decode(spark, sf01)
+    want = decode_messages_with_corrupt(messages)
+    assert decoded.exceptAll(want).count() == 0 and want.exceptAll(decoded).count() == 0
+
+
+def test_replay_round_trip_equals_built_events(spark, sf001):
+    from marquee.operators.events import build_events
+    from marquee.operators.ratings import export_side
+    from marquee.plans.catalog import load_catalog
+    from marquee.plans.storage import replay_rating_feed
+
+    got = replay_rating_feed(spark, sf001)
+    built = build_events(export_side(read_table(spark, sf001, "ratings")), load_catalog(spark, sf001)).select(
+        "userId", F.col("movie.movieId").alias("movieId"), F.col("movie.title").alias("title"),
+        F.col("movie.genres").alias("genres"), "rating", "timestamp")
+    assert got.count() == built.count()
+    assert got.exceptAll(built).count() == 0 and built.exceptAll(got).count() == 0
