@@ -42,6 +42,7 @@ def load_all(ratings: DataFrame, movies: DataFrame, genres: DataFrame, users: Da
     }
     counts = []
     for name, df in outputs.items():
+        store.ensure(df.sparkSession, root, name, df.schema)
         counted, obs = _counted(df, name)
         store.write(counted, root, name, mode)
         counts.append((name, obs.get["rows"]))
