@@ -39,14 +39,65 @@ def decode_event(text: Column) -> Column:
 
     JSON numbers in text fields become their text ('7'); unknown keys are ignored; a field of the
     wrong shape becomes null while the other fields are kept; null, empty or unparseable text
-    gives a null struct (all fields null once flattened).
+    gives a null struct (all fields null once flattened). A key given twice takes its last value.
     """
-    return F.from_json(text, EVENT_SCHEMA)
+    e = decode_event_with_corrupt(text)
+    return F.struct(*[e.getField(f).alias(f) for f in EVENT_FIELDS])
+
+
+def _is_object(text: Column) -> Column:
+    return F.json_object_keys(text).isNotNull()
+
+
+def _is_array(text: Column) -> Column:
+    return F.json_array_length(text).isNotNull()
+
+
+def _last_key_wins(text: Column, parsed: Column) -> Column:
+    """The event of a flagged payload re-read so that a repeated key takes its last value.
+
+    ``from_json`` keeps the last value of a key that fits the schema and only flags a later value
+    of the wrong shape, so for ``"genres": [..], "genres": "a|b"`` it returns the list. Text fields
+    accept any value and already hold the last one; the two shaped fields (``movie`` must be an
+    object, ``genres`` a list) are read again as text, which always holds the last value, and
+    then checked for their shape. The record stays corrupt only if the last value of a shaped
+    field is wrong, or the payload is not a JSON object.
+    """
+    movie_text = F.from_json(text, "movie string").getField("movie")
+    movie = F.from_json(movie_text, "movieId string, title string, genres string")
+    genres_text = movie.getField("genres")
+    movie_is_object = _is_object(movie_text)
+    last_movie = F.when(
+        movie_is_object,
+        F.struct(
+            movie.getField("movieId").alias("movieId"),
+            movie.getField("title").alias("title"),
+            F.when(_is_array(genres_text), F.from_json(genres_text, "array<string>")).alias("genres"),
+        ),
+    )
+    wrong_shape = (
+        ~F.coalesce(_is_object(text), F.lit(False))
+        | (movie_text.isNotNull() & ~movie_is_object)
+        | (movie_is_object & genres_text.isNotNull() & ~_is_array(genres_text))
+    )
+    return F.struct(
+        parsed.getField("userId").alias("userId"),
+        last_movie.alias("movie"),
+        parsed.getField("rating").alias("rating"),
+        parsed.getField("timestamp").alias("timestamp"),
+        F.when(wrong_shape, parsed.getField(CORRUPT_FIELD)).alias(CORRUPT_FIELD),
+    )
 
 
 def decode_event_with_corrupt(text: Column) -> Column:
-    """Like ``decode_event`` but with a ``_corrupt_record`` field holding text that did not fit."""
-    return F.from_json(text, _EVENT_SCHEMA_WITH_CORRUPT, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    """Like ``decode_event`` but with a ``_corrupt_record`` field holding text that did not fit.
+
+    Payloads that parse cleanly take the single ``from_json`` pass; only flagged ones (a small
+    share of the stream) are re-read for repeated keys.
+    """
+    parsed = F.from_json(text, _EVENT_SCHEMA_WITH_CORRUPT, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    clean = parsed.isNull() | parsed.getField(CORRUPT_FIELD).isNull()
+    return F.when(clean, parsed).otherwise(_last_key_wins(text, parsed))
 
 
 def encode_event(event: Column) -> Column:

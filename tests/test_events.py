@@ -104,3 +104,27 @@ def test_encode_then_decode_is_identity(spark, messages):
                                           F.col("json").cast("binary").alias("value")))
     assert sorted(map(str, back.drop("partition", "offset").collect())) == sorted(map(str, events.collect()))
     assert all('"timestamp":null' in r["json"] or '"timestamp":"' in r["json"] for r in encoded.collect())
+
+
+# Made-up payloads that repeat a key; the last value of a key is the one that counts.
+REPEATED = [
+    '{"userId":"1","movie":{"movieId":"2","genres":["Drama"],"genres":"a|b"},"rating":"3","timestamp":"5"}',
+    '{"userId":"1","movie":{"movieId":"2","genres":"a|b","genres":["Drama"]},"rating":"3","timestamp":"5"}',
+    '{"userId":"1","movie":{"movieId":"2"},"movie":"none","rating":"3","timestamp":"5"}',
+    '{"userId":"1","userId":"9","movie":{"movieId":"2","movieId":"4"},"rating":"3","timestamp":"5"}',
+]
+
+
+def test_repeated_keys_take_the_last_value(spark):
+    rows = [(None, p.encode(), "rating-events", 0, i) for i, p in enumerate(REPEATED)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint")
+    decoded = by_offset(decode_messages_with_corrupt(messages))
+    assert decoded[0]["movie"]["genres"] is None and decoded[0]["movie"]["movieId"] == "2"
+    assert decoded[0]["corrupt"] == REPEATED[0]
+    assert decoded[1]["movie"]["genres"] == ["Drama"] and decoded[1]["corrupt"] is None
+    assert decoded[2]["movie"] is None and decoded[2]["userId"] == "1" and decoded[2]["corrupt"] == REPEATED[2]
+    assert decoded[3]["userId"] == "9" and decoded[3]["movie"]["movieId"] == "4" and decoded[3]["corrupt"] is None
+    plain = by_offset(decode_messages(messages))
+    assert all(plain[i]["movie"] == decoded[i]["movie"] for i in range(len(REPEATED)))
+    reasons = {off: r["reason"] for off, r in by_offset(screen_messages(messages)).items()}
+    assert reasons == {0: "malformed", 1: None, 2: "malformed", 3: None}
