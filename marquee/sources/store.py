@@ -67,17 +67,19 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 _LOG = "_versions"
 
 
-def _log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+_LOG_SCHEMA = "version int, folder string"
+
+
+def _log(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The version log of a collection; an empty log is created first if there is none."""
     path = f"{collection_path(root, name)}/{_LOG}"
-    return spark.read.parquet(path) if exists(spark, path) else None
+    spark.createDataFrame([], _LOG_SCHEMA).write.mode("ignore").parquet(path)
+    return spark.read.parquet(path)
 
 
 def latest_version(spark: SparkSession, root: str, name: str) -> tuple[int, str] | None:
     """(number, folder) of the newest committed version, or None for a new collection."""
-    log = _log(spark, root, name)
-    if log is None:
-        return None
-    row = log.agg(F.max(F.struct("version", "folder")).alias("v")).first()["v"]
+    row = _log(spark, root, name).agg(F.max(F.struct("version", "folder")).alias("v")).first()["v"]
     return (row["version"], row["folder"]) if row is not None else None
 
 
@@ -101,7 +103,7 @@ def commit_version(df: DataFrame, root: str, name: str) -> str:
     folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
     base = collection_path(root, name)
     df.write.mode("errorifexists").parquet(f"{base}/{folder}")
-    spark.createDataFrame([(version, folder)], "version int, folder string").write.mode("append").parquet(
+    spark.createDataFrame([(version, folder)], _LOG_SCHEMA).write.mode("append").parquet(
         f"{base}/{_LOG}")
     return folder
 
