@@ -53,6 +53,23 @@ def _is_array(text: Column) -> Column:
     return F.json_array_length(text).isNotNull()
 
 
+def movie_from_text(movie_text: Column) -> Column:
+    """The ``movie`` struct from the JSON text of a movie value, each key taking its last value.
+
+    Null unless the text is a JSON object; ``genres`` is null unless its value is a list.
+    """
+    movie = F.from_json(movie_text, "movieId string, title string, genres string")
+    genres_text = movie.getField("genres")
+    return F.when(
+        _is_object(movie_text),
+        F.struct(
+            movie.getField("movieId").alias("movieId"),
+            movie.getField("title").alias("title"),
+            F.when(_is_array(genres_text), F.from_json(genres_text, "array<string>")).alias("genres"),
+        ),
+    )
+
+
 def _last_key_wins(text: Column, parsed: Column) -> Column:
     """The event of a flagged payload re-read so that a repeated key takes its last value.
 
@@ -64,17 +81,8 @@ def _last_key_wins(text: Column, parsed: Column) -> Column:
     field is wrong, or the payload is not a JSON object.
     """
     movie_text = F.from_json(text, "movie string").getField("movie")
-    movie = F.from_json(movie_text, "movieId string, title string, genres string")
-    genres_text = movie.getField("genres")
+    genres_text = F.from_json(movie_text, "genres string").getField("genres")
     movie_is_object = _is_object(movie_text)
-    last_movie = F.when(
-        movie_is_object,
-        F.struct(
-            movie.getField("movieId").alias("movieId"),
-            movie.getField("title").alias("title"),
-            F.when(_is_array(genres_text), F.from_json(genres_text, "array<string>")).alias("genres"),
-        ),
-    )
     wrong_shape = (
         ~F.coalesce(_is_object(text), F.lit(False))
         | (movie_text.isNotNull() & ~movie_is_object)
@@ -82,7 +90,7 @@ def _last_key_wins(text: Column, parsed: Column) -> Column:
     )
     return F.struct(
         parsed.getField("userId").alias("userId"),
-        last_movie.alias("movie"),
+        movie_from_text(movie_text).alias("movie"),
         parsed.getField("rating").alias("rating"),
         parsed.getField("timestamp").alias("timestamp"),
         F.when(wrong_shape, parsed.getField(CORRUPT_FIELD)).alias(CORRUPT_FIELD),

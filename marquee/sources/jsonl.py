@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.events import EVENT_SCHEMA
+from marquee.functions.events import movie_from_text
+
+# Event feed fields as read: every value as text, so a repeated key keeps its last value; the
+# movie text is then shaped like the topic decoder shapes it.
+_FEED_TEXT_SCHEMA = "userId string, movie string, rating string, timestamp string"
 
 RATINGS_JSON_SCHEMA = T.StructType(
     [
@@ -45,6 +50,7 @@ def read_event_feed(spark: SparkSession, path: str, multiline: bool = True) -> D
 
     With ``multiline`` each file is one JSON array of events (read whole, so files are the unit
     of parallelism); otherwise JSON Lines. Decoding follows the topic decoder: numbers become
-    text and a field of the wrong shape becomes null.
+    text, a field of the wrong shape becomes null and a repeated key takes its last value.
     """
-    return spark.read.schema(EVENT_SCHEMA).option("multiLine", str(multiline).lower()).json(path)
+    raw = spark.read.schema(_FEED_TEXT_SCHEMA).option("multiLine", str(multiline).lower()).json(path)
+    return raw.select("userId", movie_from_text(F.col("movie")).alias("movie"), "rating", "timestamp")

@@ -70,3 +70,15 @@ def test_event_feed_arrays(spark, tmp_path):
     assert rows[0][0] == "1" and rows[0][1]["genres"] == ["Sci-Fi"]
     assert rows[1][0] == "2" and rows[1][1]["movieId"] == "3" and rows[1][1]["genres"] is None
     assert rows[2] == ("7", None)
+
+
+def test_event_feed_repeated_keys_take_the_last_value(spark, tmp_path):
+    # Made-up feed file whose events repeat keys inside the movie object and at the top level.
+    _write(f"{tmp_path}/feed/a.json",
+           '[{"userId":"1","movie":{"movieId":"10","genres":["Sci-Fi"],"genres":"a|b"}},'
+           '{"userId":"2","movie":{"movieId":"11","genres":"a|b","genres":["Drama"]}},'
+           '{"userId":"3","userId":"4","movie":{"movieId":"12"},"movie":"none"}]')
+    rows = {r["userId"]: r["movie"] for r in read_event_feed(spark, f"{tmp_path}/feed").collect()}
+    assert rows["1"]["movieId"] == "10" and rows["1"]["genres"] is None
+    assert rows["2"]["genres"] == ["Drama"]
+    assert rows["4"] is None and "3" not in rows
