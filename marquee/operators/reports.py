@@ -130,15 +130,23 @@ def popular_movies_top_k(ratings: DataFrame, catalog: DataFrame, k: int = 20) ->
 
 
 def approx_distinct_raters(ratings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct raters per movie, plus a total row (movie_id null).
-
-    Sketches merge map-side, so a movie rated by most users costs one sketch per task.
+    """Distinct raters per movie, plus a total row (movie_id null) estimated with HyperLogLog++.
+
+    Spark's HyperLogLog++ buffer is dense: about 13 KB per group at a 1% standard error, emitted
+    by every map task for every movie it saw. With many movies per task that shuffles more than
+    the distinct (movie, user) pairs themselves, so per movie the pairs are deduplicated
+    (map-side first, then shuffled on both columns, which spreads a blockbuster over all
+    reducers) and counted, giving exact values. The total row is one group, where the sketch
+    costs one buffer per task; it reads the same deduplicated pairs, so the pair shuffle runs
+    once for both parts.
     """
-    return (
-        valid_ratings(ratings)
-        .rollup("movie_id")
-        .agg(F.approx_count_distinct("user_id", relative_sd).cast("double").alias("raters"))
+    pairs = valid_ratings(ratings).select("movie_id", "user_id").distinct()
+    per_movie = pairs.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("raters"))
+    total = pairs.agg(
+        F.lit(None).cast("bigint").alias("movie_id"),
+        F.approx_count_distinct("user_id", relative_sd).cast("double").alias("raters"),
     )
+    return per_movie.unionByName(total)
 
 
 def rating_quantiles(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
