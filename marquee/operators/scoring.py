@@ -103,58 +103,75 @@ def score_unrated_for_user(user_factors: DataFrame, item_factors: DataFrame, rat
 
 
 def _block_scores(keep_all: bool, k: int):
-    """Pandas function scoring one (user block, item block) pair of a blocked score matrix.
+    """Pandas function scoring one (user block, movie block) cell of the blocked score matrix.
 
-    With ``keep_all`` every pair is returned; otherwise, per user, the best
-    min(k + rated, items) movies of the block in (score desc, movie_id asc) order, which is enough
-    for an exact top-k once the user's rated movies are removed.
+    The user side holds the block's factor rows (``kind`` 0) and the block's rated pairs
+    (``kind`` 1), so rated movies are masked out inside the task. With ``keep_all`` every unrated
+    pair is returned; otherwise, per user, the best min(k, unrated) movies of the block in
+    (score desc, movie_id asc) order, which is all an exact top-k needs from this block.
     """
 
     def run(_key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        if users.empty or items.empty:
+        factors = users[users["kind"] == 0]
+        if factors.empty or items.empty:
             return pd.DataFrame({"user_id": [], "movie_id": [], "score": []})
         items = items.sort_values("id", kind="stable")
         ids = items["id"].to_numpy(dtype=np.int64)
         item_mat = np.stack(items["features"].to_numpy()).astype(np.float64)
-        users = users.sort_values("n_rated", kind="stable")
-        uids = users["user_id"].to_numpy(dtype=np.int64)
-        user_mat = np.stack(users["features"].to_numpy()).astype(np.float64)
-        want = np.minimum(users["n_rated"].to_numpy(dtype=np.int64) + k, len(ids))
+        uids = factors["user_id"].to_numpy(dtype=np.int64)
+        user_mat = np.stack(factors["features"].to_numpy()).astype(np.float64)
+        # Rated pairs of the block as (row, column) cells, each once, ordered by row.
+        rated = users[users["kind"] == 1]
+        rows = pd.Index(uids).get_indexer(rated["user_id"].to_numpy(dtype=np.int64))
+        mids = rated["movie_id"].to_numpy(dtype=np.int64)
+        cols = np.searchsorted(ids, mids).clip(0, len(ids) - 1)
+        known = (rows >= 0) & (ids[cols] == mids)
+        cells = np.unique(rows[known].astype(np.int64) * len(ids) + cols[known])
+        rows, cols = cells // len(ids), cells % len(ids)
+        unrated = len(ids) - np.bincount(rows, minlength=len(uids))
         out = []
         step = 256
         for lo in range(0, len(uids), step):
-            scores = (user_mat[lo:lo + step] @ item_mat.T).astype(np.float32)
-            m = want[lo:lo + step]
-            top = int(m.max())
-            if keep_all or top >= len(ids):
-                sel = np.ones(scores.shape, dtype=bool)
+            hi = min(lo + step, len(uids))
+            scores = (user_mat[lo:hi] @ item_mat.T).astype(np.float32)
+            first, last = np.searchsorted(rows, [lo, hi])
+            excluded = np.zeros(scores.shape, dtype=bool)
+            excluded[rows[first:last] - lo, cols[first:last]] = True
+            if keep_all:
+                sel = ~excluded
             else:
-                # m-th best score per user, then everything above it and enough equal scores,
-                # smallest ids first (items are sorted by id).
-                best = -np.sort(-np.partition(scores, len(ids) - top, axis=1)[:, len(ids) - top:], axis=1)
-                threshold = best[np.arange(len(m)), m - 1]
-                above = scores > threshold[:, None]
-                equal = scores == threshold[:, None]
+                m = np.minimum(k, unrated[lo:hi])
+                if m.max() <= 0:
+                    continue
+                masked = np.where(excluded, np.float32(-np.inf), scores)
+                top = int(m.max())
+                # m-th best unrated score per user, then everything above it and enough equal
+                # scores, smallest ids first (items are sorted by id).
+                best = -np.sort(-np.partition(masked, len(ids) - top, axis=1)[:, len(ids) - top:], axis=1)
+                threshold = best[np.arange(hi - lo), np.maximum(m, 1) - 1]
+                above = masked > threshold[:, None]
+                equal = (masked == threshold[:, None]) & ~excluded
                 need = m - above.sum(axis=1)
-                sel = above | (equal & (np.cumsum(equal, axis=1) <= need[:, None]))
-            rows, cols = np.nonzero(sel)
-            out.append(pd.DataFrame({
-                "user_id": uids[lo + rows], "movie_id": ids[cols], "score": scores[rows, cols],
-            }))
+                sel = (above | (equal & (np.cumsum(equal, axis=1) <= need[:, None]))) & (m > 0)[:, None]
+            r, c = np.nonzero(sel)
+            out.append(pd.DataFrame({"user_id": uids[lo + r], "movie_id": ids[c], "score": scores[r, c]}))
+        if not out:
+            return pd.DataFrame({"user_id": [], "movie_id": [], "score": []})
         return pd.concat(out, ignore_index=True)
 
     return run
 
 
-def _blocked_candidates(user_rows: DataFrame, item_factors: DataFrame, k: int, keep_all: bool,
-                        user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK,
+def _blocked_candidates(user_rows: DataFrame, history: DataFrame, item_factors: DataFrame, k: int,
+                        keep_all: bool, user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK,
                         n_users: int | None = None) -> DataFrame:
-    """Candidate (user, movie, score) rows from a blocked user x item score matrix.
+    """Candidate (user, movie, score) rows of unrated pairs from a blocked user x movie matrix.
 
-    Users are hashed into A blocks and movies into B blocks; each user row is replicated to the
-    B movie blocks and each movie row to the A user blocks, and a cogroup on (user block, movie
-    block) hands each task one bounded block pair. Scores are computed with BLAS inside the
-    task and never shuffled as all pairs; only per-block candidates leave the task.
+    Users are hashed into A blocks and movies into B blocks; each user factor row is replicated
+    to the B movie blocks and each movie row to the A user blocks, while each rated pair goes to
+    the one cell of its user and movie, unreplicated. A cogroup on (user block, movie block)
+    hands each task one bounded cell: scores are computed with BLAS inside the task, rated
+    movies are masked there, and only per-block candidates leave it, never all pairs.
     ``n_users`` (an upper bound of the user rows) sizes the user blocks without running the
     joins that build ``user_rows``.
     """
@@ -164,30 +181,38 @@ def _blocked_candidates(user_rows: DataFrame, item_factors: DataFrame, k: int, k
         return user_rows.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
     a = max(1, math.ceil(n_users / user_block))
     b = max(1, math.ceil(n_items / item_block))
-    users = user_rows.select(
-        "user_id", "features", "n_rated",
-        F.pmod(F.xxhash64("user_id"), F.lit(a)).alias("ub"),
-        F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("ib"),
+
+    def block(c: str, n: int):
+        return F.pmod(F.xxhash64(F.col(c).cast("bigint")), F.lit(n)).cast("int")
+
+    features = user_rows.schema["features"].dataType
+    factor_rows = user_rows.select(
+        F.col("user_id").cast("bigint").alias("user_id"), "features",
+        F.lit(None).cast("bigint").alias("movie_id"), F.lit(0).alias("kind"),
+        block("user_id", a).alias("ub"), F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("ib"),
+    )
+    rated = history.select(
+        F.col("user_id").cast("bigint").alias("user_id"), F.lit(None).cast(features).alias("features"),
+        F.col("movie_id").cast("bigint").alias("movie_id"), F.lit(1).alias("kind"),
+        block("user_id", a).alias("ub"), block("movie_id", b).alias("ib"),
     )
     items = item_factors.select(
-        "id", "features",
-        F.pmod(F.xxhash64("id"), F.lit(b)).alias("ib"),
-        F.explode(F.sequence(F.lit(0), F.lit(a - 1))).alias("ub"),
+        F.col("id").cast("bigint").alias("id"), "features",
+        block("id", b).alias("ib"), F.explode(F.sequence(F.lit(0), F.lit(a - 1))).alias("ub"),
     )
     return (
-        users.groupBy("ub", "ib")
+        factor_rows.unionByName(rated).groupBy("ub", "ib")
         .cogroup(items.groupBy("ub", "ib"))
         .applyInPandas(_block_scores(keep_all, k), CANDIDATE_SCHEMA)
     )
 
 
-def _user_rows(user_factors: DataFrame, history: DataFrame, users: DataFrame | None) -> DataFrame:
-    """Factor rows of the served users with the number of distinct movies each has rated."""
+def _served(user_factors: DataFrame, users: DataFrame | None) -> DataFrame:
+    """Factor rows of the served users (all users with factors when ``users`` is None)."""
     rows = user_factors.select(F.col("id").alias("user_id"), "features")
     if users is not None:
         rows = rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    counts = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
-    return rows.join(counts, "user_id", "left").fillna(0, ["n_rated"])
+    return rows
 
 
 def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame,
@@ -196,20 +221,21 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: D
     """Per user with factors: the k best-scored model-known movies the user has not rated.
 
     Ties go to the smaller movie id; rank is 1..k. ``users`` (a DataFrame with ``user_id``)
-    restricts the users served. Each block keeps k plus the user's rated count per user, the
-    rated pairs are removed by an anti join on (user_id, movie_id), and a per-user
-    ``row_number`` (planned with a window group limit) keeps the best k.
+    restricts the users served. Each block cell keeps at most k unrated movies per user, so a
+    user's candidates number at most k per movie block however many movies the user rated;
+    a per-user ``row_number`` (planned with a window group limit) keeps the best k.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     history = rated_pairs(ratings)
-    rows = _user_rows(user_factors, history, users)
+    if users is not None:
+        history = history.join(users.select("user_id").distinct(), "user_id", "left_semi")
     bound = user_factors.count() if users is None else users.count()
-    candidates = _blocked_candidates(rows, item_factors, k, False, user_block, item_block, bound)
+    candidates = _blocked_candidates(_served(user_factors, users), history, item_factors, k, False,
+                                     user_block, item_block, bound)
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     return (
-        candidates.join(history, ["user_id", "movie_id"], "left_anti")
-        .withColumn("rank", F.row_number().over(w).cast("int"))
+        candidates.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
         .select("user_id", "rank", "movie_id", "score")
     )
@@ -219,11 +245,9 @@ def score_unrated(user_factors: DataFrame, item_factors: DataFrame, ratings: Dat
                   users: DataFrame, user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
     """For a batch of users: a prediction for every model-known movie each has not rated."""
     history = rated_pairs(ratings).join(users.select("user_id").distinct(), "user_id", "left_semi")
-    rows = _user_rows(user_factors, history, users)
-    candidates = _blocked_candidates(rows, item_factors, 0, True, user_block, item_block, users.count())
-    return candidates.join(history, ["user_id", "movie_id"], "left_anti").select(
-        "user_id", "movie_id", F.col("score").alias("als_prediction")
-    )
+    candidates = _blocked_candidates(_served(user_factors, users), history, item_factors, 0, True,
+                                     user_block, item_block, users.count())
+    return candidates.select("user_id", "movie_id", F.col("score").alias("als_prediction"))
 
 
 def recommend_with_titles(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame,
