@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,15 +19,6 @@ def collection_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet table is at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def ensure(spark: SparkSession, root: str, name: str, schema: T.StructType) -> str:
     """Create collection ``name`` empty with ``schema`` unless it exists; an existing one is untouched."""
     path = collection_path(root, name)
