@@ -18,9 +18,12 @@ from marquee.operators.ratings import rated_pairs, valid_ratings
 
 # A factor table is broadcast to a join only when its row count is at most this bound.
 MAX_BROADCAST_FACTOR_ROWS = 500_000
-# Block sizes of the blocked score matrix: a task holds at most USER_BLOCK x ITEM_BLOCK scores.
-USER_BLOCK = 2048
-ITEM_BLOCK = 4096
+# Block sizes of the blocked score matrix. Factor rows are replicated once per block of the other
+# side, so the shuffle grows as users x movies x (1/ITEM_BLOCK + 1/USER_BLOCK); a task's memory
+# does not grow with the blocks, since it scores SCORE_CHUNK users against its movies at a time.
+USER_BLOCK = 8192
+ITEM_BLOCK = 16384
+SCORE_CHUNK = 256
 
 CANDIDATE_SCHEMA = "user_id bigint, movie_id bigint, score float"
 
@@ -130,9 +133,8 @@ def _block_scores(keep_all: bool, k: int):
         rows, cols = cells // len(ids), cells % len(ids)
         unrated = len(ids) - np.bincount(rows, minlength=len(uids))
         out = []
-        step = 256
-        for lo in range(0, len(uids), step):
-            hi = min(lo + step, len(uids))
+        for lo in range(0, len(uids), SCORE_CHUNK):
+            hi = min(lo + SCORE_CHUNK, len(uids))
             scores = (user_mat[lo:hi] @ item_mat.T).astype(np.float32)
             first, last = np.searchsorted(rows, [lo, hi])
             excluded = np.zeros(scores.shape, dtype=bool)
@@ -179,7 +181,10 @@ def _blocked_candidates(user_rows: DataFrame, history: DataFrame, item_factors:
     n_items = item_factors.count()
     if n_users == 0 or n_items == 0:
         return user_rows.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
-    a = max(1, math.ceil(n_users / user_block))
+    # At least two user blocks per core while blocks keep a chunk of users each, so small inputs
+    # still spread evenly over the cluster.
+    cores = user_rows.sparkSession.sparkContext.defaultParallelism
+    a = max(1, math.ceil(n_users / user_block), min(2 * cores, math.ceil(n_users / SCORE_CHUNK)))
     b = max(1, math.ceil(n_items / item_block))
 
     def block(c: str, n: int):
@@ -200,9 +205,14 @@ def _blocked_candidates(user_rows: DataFrame, history: DataFrame, item_factors:
         F.col("id").cast("bigint").alias("id"), "features",
         block("id", b).alias("ib"), F.explode(F.sequence(F.lit(0), F.lit(a - 1))).alias("ub"),
     )
+    # One shuffle partition per cell, fixed: the factor rows are small next to the scoring work,
+    # so letting adaptive execution coalesce partitions by bytes would pack many cells per task.
+    cells = a * b
+    left = factor_rows.unionByName(rated).repartition(cells, "ub", "ib")
+    right = items.repartition(cells, "ub", "ib")
     return (
-        factor_rows.unionByName(rated).groupBy("ub", "ib")
-        .cogroup(items.groupBy("ub", "ib"))
+        left.groupBy("ub", "ib")
+        .cogroup(right.groupBy("ub", "ib"))
         .applyInPandas(_block_scores(keep_all, k), CANDIDATE_SCHEMA)
     )
 
