@@ -97,17 +97,20 @@ def ratings_by_day(ratings: DataFrame) -> DataFrame:
     """Per UTC day: valid ratings, mean stars, distinct raters and distinct movies.
 
     The two distinct counts come from two pair-level aggregations joined on the (small) day key,
-    rather than one aggregation that expands every row once per distinct column.
+    rather than one aggregation that expands every row once per distinct column. The rating
+    count and star sum ride along in the (day, user) aggregation, so the log is scanned twice.
     """
     dated = valid_ratings(ratings).withColumn("day", epoch_day(F.col("timestamp"))).where(
         F.col("day").isNotNull()
     )
-    totals = dated.groupBy("day").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
-    raters = dated.select("day", "user_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("raters"))
-    movies = dated.select("day", "movie_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("movies"))
-    return totals.join(raters, "day").join(movies, "day").select(
-        "day", "ratings", "mean_rating", "raters", "movies"
+    per_rater = _per_pair(dated, "day", "user_id")
+    totals = per_rater.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("ratings"),
+        (F.sum("stars") / F.sum("n")).cast("double").alias("mean_rating"),
+        F.count(F.lit(1)).cast("bigint").alias("raters"),
     )
+    movies = dated.select("day", "movie_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("movies"))
+    return totals.join(movies, "day").select("day", "ratings", "mean_rating", "raters", "movies")
 
 
 def popular_movies_top_k(ratings: DataFrame, catalog: DataFrame, k: int = 20) -> DataFrame:
