@@ -121,11 +121,10 @@ def popular_movies_top_k(ratings: DataFrame, catalog: DataFrame, k: int = 20) ->
         F.countDistinct("user_id").alias("raters"), F.avg("rating").alias("mean_rating")
     )
     top = stats.orderBy(F.col("raters").desc(), F.col("movie_id").asc()).limit(k)
-    titles = (
-        catalog.join(top.select("movie_id"), "movie_id", "left_semi")
-        .groupBy("movie_id")
-        .agg(F.min("title").alias("title"))
-    )
+    # One title per catalog movie. Aggregating the whole catalog (far smaller than the log) lets
+    # the top-k plan appear once, so the log is scanned once.
+    titles = catalog.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.min("title").alias("title"))
+    # The window has no partition key but sees only the k rows of the top list.
     w = Window.orderBy(F.col("raters").desc(), F.col("movie_id").asc())
     return top.join(titles, "movie_id", "left").select(
         F.row_number().over(w).cast("int").alias("rank"), "movie_id", "raters", "mean_rating", "title"

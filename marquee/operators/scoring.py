@@ -277,19 +277,34 @@ def recommend_with_titles(user_factors: DataFrame, item_factors: DataFrame, rati
 
 
 def cold_start_report(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """Users and movies of valid ratings without factors, and the rating rows they affect."""
-    valid = valid_ratings(ratings)
+    """Users and movies of valid ratings without factors, and the rating rows they affect.
+
+    One scan of the log: each valid row yields its (side, id) pair for both sides, reduced to a
+    row count per id map-side before the shuffle, then anti-joined with the factor ids of that
+    side. Both sides always get a row, zero when nothing is missing.
+    """
+    pairs = valid_ratings(ratings).select(
+        F.explode(F.array(
+            F.struct(F.lit("user").alias("side"), F.col("user_id").alias("id")),
+            F.struct(F.lit("item").alias("side"), F.col("movie_id").alias("id")),
+        )).alias("p")
+    ).select("p.side", "p.id")
+    per_id = pairs.groupBy("side", "id").agg(F.count(F.lit(1)).alias("n"))
+    known = user_factors.select(F.lit("user").alias("side"), "id").unionByName(
+        item_factors.select(F.lit("item").alias("side"), "id")
+    )
+    missing = per_id.join(known, ["side", "id"], "left_anti")
 
-    def side(name: str, column: str, factors: DataFrame) -> DataFrame:
-        per_id = valid.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        missing = per_id.join(factors.select(F.col("id").alias(column)), column, "left_anti")
-        return missing.agg(
+    def side(name: str):
+        on = F.col("side") == F.lit(name)
+        return F.struct(
             F.lit(name).alias("side"),
-            F.count(F.lit(1)).cast("bigint").alias("ids"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+            F.count_if(on).cast("bigint").alias("ids"),
+            F.coalesce(F.sum(F.when(on, F.col("n"))), F.lit(0)).cast("bigint").alias("rows"),
         )
 
-    return side("user", "user_id", user_factors).unionByName(side("item", "movie_id", item_factors))
+    totals = missing.agg(F.array(side("user"), side("item")).alias("sides"))
+    return totals.select(F.explode("sides").alias("s")).select("s.side", "s.ids", "s.rows")
 
 
 def recommend_new_users(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
