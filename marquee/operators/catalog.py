@@ -126,15 +126,24 @@ def movie_genres(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_by_genre(catalog: DataFrame, genres: DataFrame) -> DataFrame:
-    """Per dictionary genre: distinct movies having it and how many of them have a release date."""
-    dated = (
+    """Per dictionary genre: distinct movies having it and how many of them have a release date.
+
+    One aggregation per movie gathers the union of its genre names and whether any of its rows
+    has a date, from a single scan. The set per movie is bounded by the fixed dictionary, so it
+    stays small however many rows a movie has, and partial aggregation merges it map-side.
+    """
+    per_movie = (
         catalog.where(F.col("movie_id").isNotNull())
+        .select(
+            "movie_id",
+            F.col("release_date").isNotNull().cast("int").alias("dated"),
+            F.explode_outer("genre").alias("genre"),
+        )
         .groupBy("movie_id")
-        .agg(F.max(F.col("release_date").isNotNull().cast("int")).alias("dated"))
+        .agg(F.max("dated").alias("dated"), F.collect_set("genre").alias("genres"))
     )
     per_genre = (
-        movie_genres(catalog)
-        .join(dated, "movie_id")
+        per_movie.select(F.explode("genres").alias("genre"), "dated")
         .groupBy("genre")
         .agg(F.count(F.lit(1)).alias("movies"), F.sum("dated").alias("dated"))
     )
