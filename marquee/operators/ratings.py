@@ -128,9 +128,22 @@ def dense_ids(ids: DataFrame, id_column: str = "id") -> DataFrame:
 
 
 def dense_id_map(ratings: DataFrame) -> DataFrame:
-    """Dense indexes for the user ids and movie ids of the log, as (side, id, idx)."""
-    users = dense_ids(ratings.select(F.col("user_id").alias("id")))
-    movies = dense_ids(ratings.select(F.col("movie_id").alias("id")))
-    return users.select(F.lit("user").alias("side"), "id", "idx").unionByName(
-        movies.select(F.lit("movie").alias("side"), "id", "idx")
+    """Dense indexes for the user ids and movie ids of the log, as (side, id, idx).
+
+    One scan: every row yields its (side, id) pairs, deduplicated (map-side first), then numbered
+    once in (side, id) order. Each side's indexes start at zero by subtracting the first number of
+    that side, taken from the numbered (checkpointed) table: two rows, broadcast.
+    """
+    from marquee.operators.ranking import global_row_number
+
+    pairs = ratings.select(
+        F.explode(F.array(
+            F.struct(F.lit("user").alias("side"), F.col("user_id").alias("id")),
+            F.struct(F.lit("movie").alias("side"), F.col("movie_id").alias("id")),
+        )).alias("p")
+    ).select("p.side", "p.id").where(F.col("id").isNotNull()).distinct()
+    ranked = global_row_number(pairs, [F.col("side").asc(), F.col("id").asc()], "rn")
+    first = ranked.groupBy("side").agg(F.min("rn").alias("first"))
+    return ranked.join(F.broadcast(first), "side").select(
+        "side", "id", (F.col("rn") - F.col("first")).cast("int").alias("idx")
     )
