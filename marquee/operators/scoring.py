@@ -12,12 +12,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.vectors import dot
 from marquee.operators.ratings import rated_pairs, valid_ratings
 
-# A factor table is broadcast to a join only when its row count is at most this bound.
-MAX_BROADCAST_FACTOR_ROWS = 500_000
+# A factor table is broadcast to a join only when its estimated size is within this budget.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 # Block sizes of the blocked score matrix. Factor rows are replicated once per block of the other
 # side, so the shuffle grows as users x movies x (1/ITEM_BLOCK + 1/USER_BLOCK); a task's memory
 # does not grow with the blocks, since it scores SCORE_CHUNK users against its movies at a time.
@@ -28,12 +30,38 @@ SCORE_CHUNK = 256
 CANDIDATE_SCHEMA = "user_id bigint, movie_id bigint, score float"
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_FACTOR_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def _value_bytes(dt: T.DataType) -> int:
+    """Bytes of one value: 4 for 32-bit numbers, 8 for 64-bit ones, 16 for anything else."""
+    if isinstance(dt, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dt, (T.LongType, T.DoubleType, T.TimestampType)):
+        return 8
+    return 16
+
 
-    Above the bound the join falls back to a shuffle join, where adaptive execution can still
-    split skewed partitions.
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Bytes per row of ``df``, from its schema and the array lengths of its first row.
+
+    Factor tables hold one fixed-length feature array per row, so one row gives the width of all.
+    """
+    arrays = [f for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
+    width = 16 + sum(_value_bytes(f.dataType) for f in df.schema.fields if f not in arrays)
+    if not arrays:
+        return width
+    row = df.select(*[F.size(f.name) for f in arrays]).first()
+    if row is None:
+        return width
+    return width + sum(16 + max(n, 0) * _value_bytes(f.dataType.elementType) for n, f in zip(row, arrays))
+
+
+def sized_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its rows fit in ``max_bytes``, else unchanged.
+
+    The row limit follows from the estimated row width, and only that many rows plus one are
+    counted. Above the bound the join falls back to a shuffle join, where adaptive execution can
+    still split skewed partitions.
     """
+    max_rows = max(1, max_bytes // estimated_row_bytes(df))
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
