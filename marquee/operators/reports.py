@@ -1,4 +1,5 @@
-"""Rating reports: per movie, user, genre, demographic and day; popularity; sketches.
+"""Rating reports: per movie, user, genre, demographic, day and month; popularity; sketches;
+a column profile of the log.
 
 Every report starts from valid ratings, whose predicate is pushed into the Parquet scan. Distinct
 counts are computed over (key, id) pairs first, which spreads a hot key (a blockbuster movie, a
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import epoch_day
+from marquee.functions.events import MAX_EVENT_EPOCH
 from marquee.operators.catalog import movie_genres
 from marquee.operators.ratings import valid_ratings
 from marquee.operators.users import recode_occupation, stable_profiles
@@ -62,6 +64,76 @@ def ratings_by_genre(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def genre_monthly_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per genre and UTC month (its first day): valid ratings, mean stars and distinct raters.
+
+    The trend behind a genre dashboard. Built like ``ratings_by_genre`` with the month in every
+    key: (movie, month, user) counts, then (genre, month, user), then (genre, month), so a
+    blockbuster or a power rater is reduced map-side before each shuffle.
+    """
+    dated = valid_ratings(ratings).withColumn("month", F.trunc(epoch_day(F.col("timestamp")), "month")).where(
+        F.col("month").isNotNull()
+    )
+    cells = dated.groupBy("movie_id", "month", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars")
+    )
+    by_user = (
+        cells.join(movie_genres(catalog), "movie_id")
+        .groupBy("genre", "month", "user_id")
+        .agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
+    )
+    return by_user.groupBy("genre", "month").agg(
+        F.sum("n").cast("bigint").alias("ratings"),
+        (F.sum("stars") / F.sum("n")).cast("double").alias("mean_rating"),
+        F.count(F.lit(1)).cast("bigint").alias("raters"),
+    )
+
+
+# Plausible values per column of the rating log; anything else is counted as out of range.
+# Ids must be positive and fit the 32-bit index of the factor model; stars run 1..5; epochs lie
+# after 1970-01-01 and before 2100-01-01 (zero and millisecond epochs fall outside).
+PROFILE_RANGES = {
+    "user_id": (1, 2**31 - 1),
+    "movie_id": (1, 2**31 - 1),
+    "rating": (1, 5),
+    "timestamp": (1, MAX_EVENT_EPOCH - 1),
+}
+
+
+def ratings_profile(ratings: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+    """One row per column of the log: rows, nulls, approximate distinct values, min, max and
+    values outside the column's plausible range (see ``PROFILE_RANGES``).
+
+    A single aggregation pass: every statistic is combinable, and the distinct counts are
+    HyperLogLog++ sketches (one buffer per column per task), so profiling costs one scan and a
+    one-row shuffle however large the log is.
+    """
+    stats = [F.count(F.lit(1)).alias("rows")]
+    for c, (lo, hi) in PROFILE_RANGES.items():
+        col = F.col(c)
+        stats += [
+            F.count(col).alias(f"{c}__present"),
+            F.approx_count_distinct(col, relative_sd).alias(f"{c}__distinct"),
+            F.min(col).cast("bigint").alias(f"{c}__min"),
+            F.max(col).cast("bigint").alias(f"{c}__max"),
+            F.count_if(~col.between(lo, hi)).alias(f"{c}__outside"),
+        ]
+    row = ratings.agg(*stats)
+    per_column = [
+        F.struct(
+            F.lit(c).alias("column"),
+            F.col("rows").cast("bigint").alias("rows"),
+            (F.col("rows") - F.col(f"{c}__present")).cast("bigint").alias("nulls"),
+            F.col(f"{c}__distinct").cast("bigint").alias("distinct_values"),
+            F.col(f"{c}__min").alias("min_value"),
+            F.col(f"{c}__max").alias("max_value"),
+            F.col(f"{c}__outside").cast("bigint").alias("out_of_range"),
+        )
+        for c in PROFILE_RANGES
+    ]
+    return row.select(F.explode(F.array(*per_column)).alias("p")).select("p.*")
+
+
 def age_band(age) -> F.Column:
     """Decade of an age between 1 and 119 (10 * floor(age / 10)); null otherwise."""
     return F.when(age.between(1, 119), (F.floor(age / 10) * 10).cast("int"))

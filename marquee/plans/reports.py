@@ -36,6 +36,16 @@ def ratings_by_demographic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.ratings_by_demographic(_ratings(spark, tables_dir), read_table(spark, tables_dir, "users"))
 
 
+def genre_monthly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre and UTC month: valid ratings, mean stars and distinct raters."""
+    return rep.genre_monthly_ratings(_ratings(spark, tables_dir), load_catalog(spark, tables_dir))
+
+
+def ratings_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, nulls, approximate distinct values, range and out-of-range counts per log column."""
+    return rep.ratings_profile(_ratings(spark, tables_dir))
+
+
 def ratings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: valid ratings, mean stars, distinct raters and movies."""
     return rep.ratings_by_day(_ratings(spark, tables_dir))
@@ -119,6 +129,19 @@ FROM ({VALID_RATINGS_SQL}) r JOIN mg USING (movie_id) GROUP BY genre
 
 RATINGS_BY_GENRE_SQL = _genre_sql()
 
+def _genre_month_sql() -> str:
+    from marquee.plans.catalog import CATALOG_SQL
+
+    return f"""
+WITH mg AS (SELECT DISTINCT movie_id, unnest(genre) AS genre FROM ({CATALOG_SQL}) WHERE movie_id IS NOT NULL),
+r AS (SELECT *, CAST(date_trunc('month', {_DAY}) AS DATE) AS month FROM ({VALID_RATINGS_SQL}))
+SELECT genre, month, count(*) AS ratings, avg(rating) AS mean_rating, count(DISTINCT user_id) AS raters
+FROM r JOIN mg USING (movie_id) WHERE month IS NOT NULL GROUP BY genre, month
+"""
+
+
+GENRE_MONTHLY_RATINGS_SQL = _genre_month_sql()
+
 RATINGS_BY_DEMOGRAPHIC_SQL = f"""
 WITH p AS (
   SELECT user_id, any_value(gender) AS gender,

@@ -78,3 +78,24 @@ def test_quantiles_within_rank_error(spark, sf01):
         for q, v in ((0.5, row["p50"]), (0.9, row["p90"])):
             lo, hi = np.searchsorted(values, v, "left") + 1, np.searchsorted(values, v, "right")
             assert lo <= hi and lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ratings_profile_matches_a_direct_count(spark, data_root, scale):
+    import pyarrow.parquet as pq
+
+    from marquee.operators.reports import PROFILE_RANGES
+    from marquee.plans import reports
+
+    tables = f"{data_root}/{scale}"
+    rows = pq.read_table(f"{tables}/ratings.parquet").to_pylist()
+    got = {r["column"]: r for r in reports.ratings_profile(spark, tables).collect()}
+    assert set(got) == set(PROFILE_RANGES)
+    for column, (lo, hi) in PROFILE_RANGES.items():
+        values = [r[column] for r in rows if r[column] is not None]
+        p = got[column]
+        assert (p["rows"], p["nulls"]) == (len(rows), len(rows) - len(values))
+        assert (p["min_value"], p["max_value"]) == (min(values), max(values))
+        assert p["out_of_range"] == sum(1 for v in values if not lo <= v <= hi)
+        exact = len(set(values))
+        assert abs(p["distinct_values"] - exact) <= 0.1 * exact, column
