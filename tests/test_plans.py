@@ -43,3 +43,24 @@ def test_event_lookup_prunes_columns(spark, sf01):
 def test_single_user_scoring_broadcasts_one_row(spark, sf01):
     text = plan_text(recommend.recommend_unrated_for_user(spark, sf01, 123))
     assert "BroadcastHashJoin" in text
+
+
+def rating_log_scans(df) -> int:
+    """Scans of the rating log in the plan, counting a reused exchange as no new scan."""
+    return len(re.findall(r"Scan parquet [^\n]*\n(?:[^\n]*\n){0,3}?Location: [^\n]*ratings\.parquet", plan_text(df)))
+
+
+def test_reports_scan_the_rating_log_once(spark, sf01):
+    for df in (
+        reports.popular_movies_top_k(spark, sf01),
+        reports.ratings_profile(spark, sf01),
+        reports.genre_monthly_ratings(spark, sf01),
+        recommend.cold_start_report(spark, sf01),
+    ):
+        assert rating_log_scans(df) == 1
+
+
+def test_top_k_has_no_anti_join_over_candidates(spark, sf01):
+    text = plan_text(recommend.recommend_top_k(spark, sf01))
+    assert "FlatMapCoGroupsInPandas" in text and "LeftAnti" not in text
+    assert "WindowGroupLimit" in text
