@@ -1,8 +1,9 @@
 """Topic jobs and rating sketches against plain-Python computations over the whole tables.
 
-Each job runs end to end on the sf0.01 tables (streams until caught up, stores written under the
-test checkpoint folder) and is compared with a direct computation from the Parquet rows, using
-the plain JSON decoder of ``test_events_bruteforce``.
+Each job runs end to end on the sf0.01 tables and on the small copy with nulls and repeats
+(streams until caught up, stores written under the test checkpoint folder) and is compared with a
+direct computation from the Parquet rows, using the plain JSON decoder of
+``test_events_bruteforce``.
 """
 
 from __future__ import annotations
@@ -24,11 +25,16 @@ def rows(tables, name, columns=None):
     return pq.read_table(os.path.join(tables, f"{name}.parquet"), columns=columns).to_pylist()
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """A folder of tables: the sf0.01 scale and the small copy with nulls and repeats."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def typed_events(data_root):
-    """{(partition, offset): (user_id, movie_id, rating, ts, valid)} of every sf0.01 record."""
-    raw = records(os.path.join(data_root, "sf0.01"))
-    return {key: typed(decode(value)) for key, value in raw.items()}
+def typed_events(tables):
+    """{(partition, offset): (user_id, movie_id, rating, ts, valid)} of every topic record."""
+    return {key: typed(decode(value)) for key, value in records(tables).items()}
 
 
 def utc_day(ts: int) -> datetime.date:
@@ -45,8 +51,8 @@ def close(a, b, tol=1e-9):
     return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
 
 
-def test_model_monitor(spark, sf01, typed_events):
-    uf, itf = factors(sf01, "user_factors"), factors(sf01, "item_factors")
+def test_model_monitor(spark, tables, typed_events):
+    uf, itf = factors(tables, "user_factors"), factors(tables, "item_factors")
     per_day = collections.defaultdict(lambda: [0, 0, 0.0])
     for u, m, r, t, valid in typed_events.values():
         if not valid:
@@ -57,14 +63,14 @@ def test_model_monitor(spark, sf01, typed_events):
             pred = sum(x * y for x, y in zip(uf[u], itf[m]))
             acc[1] += 1
             acc[2] += (r - pred) ** 2
-    got = {r["day"]: (r["events"], r["scored"], r["rmse"]) for r in event_jobs.model_monitor(spark, sf01).collect()}
+    got = {r["day"]: (r["events"], r["scored"], r["rmse"]) for r in event_jobs.model_monitor(spark, tables).collect()}
     assert set(got) == set(per_day)
     for day, (n, scored, sq) in per_day.items():
         assert got[day][:2] == (n, scored)
         assert close(got[day][2], math.sqrt(sq / scored) if scored else None)
 
 
-def test_stream_daily_ratings(spark, sf01, typed_events):
+def test_stream_daily_ratings(spark, tables, typed_events):
     acc = collections.defaultdict(lambda: [0, 0.0])
     for u, m, r, t, valid in typed_events.values():
         if valid:
@@ -72,28 +78,28 @@ def test_stream_daily_ratings(spark, sf01, typed_events):
             cell[0] += 1
             cell[1] += r
     got = {(r["movie_id"], r["day"]): (r["events"], r["mean_rating"])
-           for r in streams.stream_daily_ratings(spark, sf01).collect()}
+           for r in streams.stream_daily_ratings(spark, tables).collect()}
     assert set(got) == set(acc)
     for key, (n, total) in acc.items():
         assert got[key][0] == n and close(got[key][1], total / n)
 
 
-def test_dedupe_keeps_first_delivery(spark, sf01):
+def test_dedupe_keeps_first_delivery(spark, tables):
     first = {}
-    for r in rows(sf01, "rating_messages", ["partition", "offset", "timestamp", "value"]):
+    for r in rows(tables, "rating_messages", ["partition", "offset", "timestamp", "value"]):
         if not r["value"]:
             continue
         order = (r["timestamp"], r["partition"], r["offset"])
         if r["value"] not in first or order < first[r["value"]]:
             first[r["value"]] = order
-    got = streams.dedupe_redelivered_events(spark, sf01).collect()
+    got = streams.dedupe_redelivered_events(spark, tables).collect()
     assert len(got) == len(first)
     assert {(r["partition"], r["offset"]) for r in got} == {o[1:] for o in first.values()}
     assert {bytes(r["value"]) for r in got} == set(first)
 
 
-def test_quarantine_reasons(spark, sf01):
-    raw = records(sf01)
+def test_quarantine_reasons(spark, tables):
+    raw = records(tables)
     want = {}
     for key, value in raw.items():
         fields = decode(value)
@@ -101,11 +107,11 @@ def test_quarantine_reasons(spark, sf01):
         if why is not None:
             want[key] = (why, None if value is None else value.decode("utf-8"))
     got = {(r["partition"], r["offset"]): (r["reason"], r["value"])
-           for r in storage.quarantine_bad_messages(spark, sf01).collect()}
+           for r in storage.quarantine_bad_messages(spark, tables).collect()}
     assert got == want
 
 
-def test_merge_events_into_ratings(spark, sf01, typed_events):
+def test_merge_events_into_ratings(spark, tables, typed_events):
     best = {}
 
     def offer(u, m, rating, ts):
@@ -113,7 +119,7 @@ def test_merge_events_into_ratings(spark, sf01, typed_events):
         if key not in best or (ts, rating) > best[key]:
             best[key] = (ts, rating)
 
-    for r in rows(sf01, "ratings"):
+    for r in rows(tables, "ratings"):
         u, m, rating, ts = r["user_id"], r["movie_id"], r["rating"], r["timestamp"]
         if None not in (u, m, rating, ts) and 1 <= rating <= 5:
             offer(u, m, float(rating), ts)
@@ -121,17 +127,17 @@ def test_merge_events_into_ratings(spark, sf01, typed_events):
         if valid:
             offer(u, m, rating, ts)
     got = {(r["user_id"], r["movie_id"]): (r["ts"], r["rating"])
-           for r in storage.merge_events_into_ratings(spark, sf01).collect()}
+           for r in storage.merge_events_into_ratings(spark, tables).collect()}
     assert got == best
 
 
-def test_stream_recommend(spark, sf01, typed_events):
+def test_stream_recommend(spark, tables, typed_events):
     from marquee.plans import recommend
 
     lists = collections.defaultdict(list)
-    for r in sorted(recommend.recommend_top_k(spark, sf01).collect(), key=lambda r: (r["user_id"], r["rank"])):
+    for r in sorted(recommend.recommend_top_k(spark, tables).collect(), key=lambda r: (r["user_id"], r["rank"])):
         lists[r["user_id"]].append((r["movie_id"], r["score"]))
-    raw = records(sf01)
+    raw = records(tables)
     want = set()
     for key, value in raw.items():
         user, movie, *_ = decode(value)
@@ -140,7 +146,7 @@ def test_stream_recommend(spark, sf01, typed_events):
             continue
         kept = [rec for rec in lists.get(u, []) if rec[0] != m]
         want |= {(*key, u, rank, mid, score) for rank, (mid, score) in enumerate(kept, 1)}
-    got = streams.stream_recommend(spark, sf01).collect()
+    got = streams.stream_recommend(spark, tables).collect()
     assert len(got) == len(want)
     assert {(r["partition"], r["offset"], r["user_id"], r["rank"], r["movie_id"], r["score"]) for r in got} == want
 
@@ -151,22 +157,22 @@ def valid_rating_rows(tables):
             yield r
 
 
-def test_approx_distinct_raters_within_five_percent(spark, sf01):
+def test_approx_distinct_raters_within_five_percent(spark, tables):
     raters = collections.defaultdict(set)
-    for r in valid_rating_rows(sf01):
+    for r in valid_rating_rows(tables):
         raters[r["movie_id"]].add(r["user_id"])
         raters[None].add(r["user_id"])
-    got = {r["movie_id"]: r["raters"] for r in reports.approx_distinct_raters(spark, sf01).collect()}
+    got = {r["movie_id"]: r["raters"] for r in reports.approx_distinct_raters(spark, tables).collect()}
     assert set(got) == set(raters)
     for movie, users in raters.items():
         assert abs(got[movie] - len(users)) <= 0.05 * len(users), movie
 
 
-def test_rating_quantiles_within_rank_error(spark, sf01):
+def test_rating_quantiles_within_rank_error(spark, tables):
     stars = collections.defaultdict(list)
-    for r in valid_rating_rows(sf01):
+    for r in valid_rating_rows(tables):
         stars[r["movie_id"]].append(r["rating"])
-    got = {r["movie_id"]: r for r in reports.rating_quantiles(spark, sf01).collect()}
+    got = {r["movie_id"]: r for r in reports.rating_quantiles(spark, tables).collect()}
     assert set(got) == set(stars)
     for movie, values in stars.items():
         values.sort()
