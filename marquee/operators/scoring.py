@@ -233,11 +233,15 @@ def _blocked_candidates(user_rows: DataFrame, history: DataFrame, item_factors:
         F.col("id").cast("bigint").alias("id"), "features",
         block("id", b).alias("ib"), F.explode(F.sequence(F.lit(0), F.lit(a - 1))).alias("ub"),
     )
-    # One shuffle partition per cell, fixed: the factor rows are small next to the scoring work,
+    # A fixed number of shuffle partitions: the factor rows are small next to the scoring work,
     # so letting adaptive execution coalesce partitions by bytes would pack many cells per task.
-    cells = a * b
-    left = factor_rows.unionByName(rated).repartition(cells, "ub", "ib")
-    right = items.repartition(cells, "ub", "ib")
+    # One partition per cell, up to the session's shuffle partitions (at least two per core);
+    # beyond that a task takes several cells, which keeps the shuffle's block count bounded.
+    spark = user_rows.sparkSession
+    limit = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * cores)
+    partitions = min(a * b, limit)
+    left = factor_rows.unionByName(rated).repartition(partitions, "ub", "ib")
+    right = items.repartition(partitions, "ub", "ib")
     return (
         left.groupBy("ub", "ib")
         .cogroup(right.groupBy("ub", "ib"))
