@@ -8,7 +8,7 @@ power rater) over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import epoch_day
@@ -223,19 +223,34 @@ def approx_distinct_raters(ratings: DataFrame, relative_sd: float = 0.01) -> Dat
     return per_movie.unionByName(total)
 
 
-def rating_quantiles(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Per movie: exact count and approximate median and 90th percentile of stars.
+def rating_quantiles(ratings: DataFrame) -> DataFrame:
+    """Per movie: row count, median and 90th percentile of the stars of valid rows.
 
-    ``percentile_approx`` keeps a mergeable summary per movie (rank error 1/accuracy).
+    Valid stars are whole numbers from 1 to 5, so a movie's star histogram (at most five
+    counters, merged map-side like any count) holds everything a quantile needs. That is both
+    exact and smaller to shuffle than a quantile summary, which keeps up to about 1/error
+    entries per movie and task. The q-quantile is the star at rank ceil(q * n) in sorted
+    order, i.e. the smallest star whose cumulative count reaches that rank.
     """
-    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    return (
-        valid_ratings(ratings)
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .select(
-            "movie_id", "n",
-            F.col("q")[0].cast("double").alias("p50"),
-            F.col("q")[1].cast("double").alias("p90"),
-        )
+    hist = valid_ratings(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("c"))
+    per_movie = hist.groupBy("movie_id").agg(
+        F.sum("c").alias("n"), F.array_sort(F.collect_list(F.struct("rating", "c"))).alias("h")
+    )
+    cumulative = F.transform(
+        "h",
+        lambda x, i: F.struct(
+            x["rating"].alias("rating"),
+            F.aggregate(F.slice("h", 1, i + 1), F.lit(0).cast("bigint"), lambda acc, y: acc + y["c"]).alias("cum"),
+        ),
     )
+
+    def star_at(rank: Column) -> Column:
+        return F.filter(cumulative, lambda e: e["cum"] >= rank)[0]["rating"].cast("double")
+
+    n = F.col("n")
+    return per_movie.select(
+        "movie_id",
+        n.cast("bigint").alias("n"),
+        star_at(F.floor((n + 1) / 2)).alias("p50"),  # ceil(n / 2)
+        star_at(F.floor((9 * n + 9) / 10)).alias("p90"),  # ceil(9n / 10)
+    )
\ No newline at end of file

@@ -62,7 +62,7 @@ def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of stars per movie."""
+    """Median and 90th percentile of stars per movie, from per-movie star histograms."""
     return rep.rating_quantiles(_ratings(spark, tables_dir))
 
 
@@ -142,6 +142,16 @@ FROM r JOIN mg USING (movie_id) WHERE month IS NOT NULL GROUP BY genre, month
 
 GENRE_MONTHLY_RATINGS_SQL = _genre_month_sql()
 
+RATING_QUANTILES_SQL = f"""
+WITH h AS (SELECT movie_id, rating, count(*) AS c FROM ({VALID_RATINGS_SQL}) GROUP BY movie_id, rating),
+cum AS (SELECT movie_id, rating, sum(c) OVER (PARTITION BY movie_id ORDER BY rating) AS cum,
+               sum(c) OVER (PARTITION BY movie_id) AS n FROM h)
+SELECT movie_id, CAST(any_value(n) AS BIGINT) AS n,
+       CAST(min(rating) FILTER (WHERE cum >= (n + 1) // 2) AS DOUBLE) AS p50,
+       CAST(min(rating) FILTER (WHERE cum >= (9 * n + 9) // 10) AS DOUBLE) AS p90
+FROM cum GROUP BY movie_id
+"""
+
 RATINGS_BY_DEMOGRAPHIC_SQL = f"""
 WITH p AS (
   SELECT user_id, any_value(gender) AS gender,
