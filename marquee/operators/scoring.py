@@ -298,8 +298,9 @@ def recommend_with_titles(user_factors: DataFrame, item_factors: DataFrame, rati
     spark = ratings.sparkSession
     who = spark.range(1).select(F.lit(user_id).cast("bigint").alias("user_id"))
     top = recommend_top_k(user_factors, item_factors, ratings.where(F.col("user_id") == F.lit(user_id)), k, who)
+    # One title and genre list per catalog movie, so the top list is computed once and joined.
     info = (
-        catalog.join(top.select("movie_id"), "movie_id", "left_semi")
+        catalog.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
         .agg(F.min(F.struct("title", "genre")).alias("info"))
     )
