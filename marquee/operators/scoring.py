@@ -346,13 +346,16 @@ def recommend_new_users(ratings: DataFrame, user_factors: DataFrame, item_factor
 
     Their factors are folded in from their valid ratings against the fixed movie factors (one
     regularised least-squares solve per user), then ranked exactly like ``recommend_top_k``.
+    The rows of those users are found in one pass over the log and checkpointed (a small share
+    of it), so the fold-in and the exclusion of rated movies both read that copy.
     """
     from marquee.operators.model import fold_in_users
+    from marquee.session import checkpoint_root
 
-    valid = valid_ratings(ratings)
+    checkpoint_root(ratings.sparkSession)
     known = user_factors.select(F.col("id").alias("user_id"))
-    new_rows = valid.join(known, "user_id", "left_anti")
+    new_rows = ratings.where(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti").checkpoint(eager=True)
     folded = fold_in_users(new_rows, item_factors, reg).select(
         F.col("user_id").alias("id"), F.col("features").cast("array<float>").alias("features")
     )
-    return recommend_top_k(folded, item_factors, ratings.join(known, "user_id", "left_anti"), k)
+    return recommend_top_k(folded, item_factors, new_rows, k)
