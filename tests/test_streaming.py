@@ -12,7 +12,7 @@ from marquee.operators.events import decode_messages, valid_typed_events
 from marquee.session import read_table, scratch_path
 from marquee.sources.topic import read_topic_stream
 from marquee.streaming import jobs as sj
-from marquee.streaming.sinks import changelog_writer, latest_per_key, run_until_caught_up
+from marquee.streaming.sinks import changelog_writer, run_until_caught_up
 
 
 @pytest.fixture(scope="module")
@@ -73,9 +73,9 @@ def test_daily_ratings_equal_batch_after_restarts(spark, topic):
     live = f"{run}/topic"
     for upto in (3, 6):
         _stage(base, upto, live)
-        stream = sj.daily_movie_ratings(read_topic_stream(spark, live, max_files_per_trigger=2))
-        run_until_caught_up(stream, f"{run}/_ck", output_mode="update", foreach_batch=changelog_writer(f"{run}/log"))
-    got = latest_per_key(spark, f"{run}/log", ["movie_id", "day"], ["movie_id", "day", "events", "stars"])
+        stream = sj.daily_rating_rows(read_topic_stream(spark, live, max_files_per_trigger=2))
+        run_until_caught_up(stream, f"{run}/_ck", foreach_batch=sj.daily_partials_writer(f"{run}/partials"))
+    got = sj.daily_totals(spark.read.parquet(f"{run}/partials"))
     want = valid_typed_events(messages).withColumn("day", epoch_day(F.col("ts"))).groupBy("movie_id", "day").agg(
         F.count(F.lit(1)).alias("events"), F.sum("rating").alias("stars"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
