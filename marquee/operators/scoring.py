@@ -285,10 +285,19 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: D
 
 def score_unrated(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame,
                   users: DataFrame, user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
-    """For a batch of users: a prediction for every model-known movie each has not rated."""
-    history = rated_pairs(ratings).join(users.select("user_id").distinct(), "user_id", "left_semi")
-    candidates = _blocked_candidates(_served(user_factors, users), history, item_factors, 0, True,
-                                     user_block, item_block, users.count())
+    """For a batch of users: a prediction for every model-known movie each has not rated.
+
+    The batch's distinct ids are checkpointed once (a small table), so a batch derived from a
+    costly plan, such as the users active on the topic, is computed once for sizing the blocks
+    and for both joins.
+    """
+    from marquee.session import checkpoint_root
+
+    checkpoint_root(ratings.sparkSession)
+    batch = users.select("user_id").distinct().checkpoint(eager=True)
+    history = rated_pairs(ratings).join(batch, "user_id", "left_semi")
+    candidates = _blocked_candidates(_served(user_factors, batch), history, item_factors, 0, True,
+                                     user_block, item_block, batch.count())
     return candidates.select("user_id", "movie_id", F.col("score").alias("als_prediction"))
 
 
