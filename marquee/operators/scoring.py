@@ -364,7 +364,9 @@ def recommend_new_users(ratings: DataFrame, user_factors: DataFrame, item_factor
     checkpoint_root(ratings.sparkSession)
     known = user_factors.select(F.col("id").alias("user_id"))
     new_rows = ratings.where(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti").checkpoint(eager=True)
+    # The folded-in factors (one small row per new user) are checkpointed too: counting them to
+    # size the score blocks would otherwise run the fold-in a second time.
     folded = fold_in_users(new_rows, item_factors, reg).select(
         F.col("user_id").alias("id"), F.col("features").cast("array<float>").alias("features")
-    )
+    ).checkpoint(eager=True)
     return recommend_top_k(folded, item_factors, new_rows, k)
