@@ -99,3 +99,17 @@ def test_ratings_profile_matches_a_direct_count(spark, data_root, scale):
         assert p["out_of_range"] == sum(1 for v in values if not lo <= v <= hi)
         exact = len(set(values))
         assert abs(p["distinct_values"] - exact) <= 0.1 * exact, column
+
+
+def test_ratings_profile_on_small_odd_rows(spark):
+    schema = "user_id bigint, movie_id bigint, rating int, timestamp bigint"
+    # Made-up rating rows: stars 0 and 6, a zero and a millisecond epoch, and null ids.
+    rows = [(1, 10, 5, 883612800), (1, 10, 0, 0), (None, 11, 6, 1545663557000), (2, None, 3, None)]
+    got = {r["column"]: tuple(r)[1:] for r in rep.ratings_profile(spark.createDataFrame(rows, schema)).collect()}
+    # (rows, nulls, distinct, min, max, out_of_range)
+    assert got["user_id"] == (4, 1, 2, 1, 2, 0)
+    assert got["movie_id"] == (4, 1, 2, 10, 11, 0)
+    assert got["rating"] == (4, 0, 4, 0, 6, 2)
+    assert got["timestamp"] == (4, 1, 3, 0, 1545663557000, 2)
+    empty = {r["column"]: tuple(r)[1:] for r in rep.ratings_profile(spark.createDataFrame([], schema)).collect()}
+    assert all(v == (0, 0, 0, None, None, 0) for v in empty.values()) and len(empty) == 4
