@@ -12,7 +12,7 @@ from marquee.operators.events import decode_messages, valid_typed_events
 from marquee.session import read_table, scratch_path
 from marquee.sources.topic import read_topic_stream
 from marquee.streaming import jobs as sj
-from marquee.streaming.sinks import changelog_writer, run_until_caught_up
+from marquee.streaming.sinks import run_until_caught_up
 
 
 @pytest.fixture(scope="module")
@@ -85,9 +85,9 @@ def test_first_delivery_per_payload(spark, topic):
     messages, base = topic
     run = scratch_path(spark, "dedupe")
     _stage(base, 6, f"{run}/topic")
-    stream = sj.first_deliveries(read_topic_stream(spark, f"{run}/topic", max_files_per_trigger=2))
-    run_until_caught_up(stream, f"{run}/_ck", output_mode="update", foreach_batch=changelog_writer(f"{run}/log"))
-    got = sj.first_delivery_table(spark.read.parquet(f"{run}/log"))
+    stream = sj.payload_records(read_topic_stream(spark, f"{run}/topic", max_files_per_trigger=2))
+    run_until_caught_up(stream, f"{run}/_ck", foreach_batch=sj.first_delivery_writer(f"{run}/firsts"))
+    got = sj.first_delivery_table(spark.read.parquet(f"{run}/firsts"))
     want = (messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
             .groupBy("value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("r"))
             .select("r.partition", "r.offset", "r.timestamp", "value"))
