@@ -64,3 +64,14 @@ def test_top_k_has_no_anti_join_over_candidates(spark, sf01):
     text = plan_text(recommend.recommend_top_k(spark, sf01))
     assert "FlatMapCoGroupsInPandas" in text and "LeftAnti" not in text
     assert "WindowGroupLimit" in text
+
+
+def test_decoding_and_reports_stay_in_the_jvm(spark, sf01):
+    for df in (
+        events.type_events(spark, sf01),
+        reports.rating_quantiles(spark, sf01),
+        reports.genre_monthly_ratings(spark, sf01),
+        reports.ratings_profile(spark, sf01),
+    ):
+        text = plan_text(df)
+        assert "Python" not in text and "Pandas" not in text
