@@ -168,21 +168,26 @@ def ratings_by_demographic(ratings: DataFrame, users: DataFrame) -> DataFrame:
 def ratings_by_day(ratings: DataFrame) -> DataFrame:
     """Per UTC day: valid ratings, mean stars, distinct raters and distinct movies.
 
-    The two distinct counts come from two pair-level aggregations joined on the (small) day key,
-    rather than one aggregation that expands every row once per distinct column. The rating
-    count and star sum ride along in the (day, user) aggregation, so the log is scanned twice.
+    One scan of the log: every valid row yields a (user, day) key and a (movie, day) key, and one
+    pair-level aggregation (reduced map-side, shuffled on the full key, so a blockbuster's day is
+    spread over reducers) gives both distinct counts; the rating count and star sum ride along on
+    the user keys.
     """
     dated = valid_ratings(ratings).withColumn("day", epoch_day(F.col("timestamp"))).where(
         F.col("day").isNotNull()
     )
-    per_rater = _per_pair(dated, "day", "user_id")
-    totals = per_rater.groupBy("day").agg(
-        F.sum("n").cast("bigint").alias("ratings"),
-        (F.sum("stars") / F.sum("n")).cast("double").alias("mean_rating"),
-        F.count(F.lit(1)).cast("bigint").alias("raters"),
+    # Grouping sets expand each row into its (day, user) and (day, movie) keys inside the scan's
+    # generated code; grouping_id tells the two apart (1: user keys, 2: movie keys).
+    per_key = dated.groupingSets([["day", "user_id"], ["day", "movie_id"]], "day", "user_id", "movie_id").agg(
+        F.grouping_id().alias("g"), F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars")
+    )
+    is_user = F.col("g") == F.lit(1)
+    return per_key.groupBy("day").agg(
+        F.sum(F.when(is_user, F.col("n"))).cast("bigint").alias("ratings"),
+        (F.sum(F.when(is_user, F.col("stars"))) / F.sum(F.when(is_user, F.col("n")))).cast("double").alias("mean_rating"),
+        F.count_if(is_user).cast("bigint").alias("raters"),
+        F.count_if(~is_user).cast("bigint").alias("movies"),
     )
-    movies = dated.select("day", "movie_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("movies"))
-    return totals.join(movies, "day").select("day", "ratings", "mean_rating", "raters", "movies")
 
 
 def popular_movies_top_k(ratings: DataFrame, catalog: DataFrame, k: int = 20) -> DataFrame:

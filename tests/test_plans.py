@@ -53,6 +53,7 @@ def rating_log_scans(df) -> int:
 def test_reports_scan_the_rating_log_once(spark, sf01):
     for df in (
         reports.popular_movies_top_k(spark, sf01),
+        reports.ratings_by_day(spark, sf01),
         reports.ratings_profile(spark, sf01),
         reports.genre_monthly_ratings(spark, sf01),
         recommend.cold_start_report(spark, sf01),
