@@ -17,7 +17,7 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: later reads prune columns, know the size, and survive lost executors.
     """
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
