@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import line_dedup, mixing, packing, quality, simhash
-from marquee.session import read_table
+from marquee.llm import embeddings, line_dedup, mixing, packing, ppm, quality, repeats, simhash, token_counts, warc
+from marquee.session import read_table, scratch_path
 
 #: Share of the mixed corpus's tokens by domain.
 DOMAIN_TARGETS = {"clean": 0.97, "low_quality": 0.01, "toxic": 0.02}
@@ -49,3 +49,29 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document enters the training mix."""
     return mixing.mix_rates(spark, read_table(spark, tables_dir, "documents"), labelled_domains(spark, tables_dir), DOMAIN_TARGETS)
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return embeddings.near_duplicate_vectors(spark, read_table(spark, tables_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a model of the other documents predicts each one; a seventh is held out from learning."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    return ppm.score_documents(spark, read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What reading back the web archives of all pages finds, per page."""
+    return warc.archive_round_trip(spark, read_table(spark, tables_dir, "pages"), scratch_path(spark, "archives"))
+
+
+def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens per line of every document, from encoding it whole."""
+    return token_counts.tokens_by_section(spark, read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def repeat_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return repeats.remove_repeats(spark, read_table(spark, tables_dir, "documents"))
