@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marquee.llm.common import stored
 
 #: Words whose token ids a Python worker remembers before it starts anew.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _encoders: dict[str, tuple] = {}
 
@@ -29,28 +29,30 @@ def token_ids(text: str | None, tokenizer_json: str) -> bytes:
     """The text's token ids as little-endian unsigned 32-bit integers.
 
     For tokenizers that drop white space, so that the blank-separated parts of a text can be encoded
-    one by one; frequent parts are remembered within the worker.
+    one by one, and that lower-case them; frequent parts are remembered within the worker.
     """
     if tokenizer_json not in _encoders:
         from tokenizers import Tokenizer
 
         _encoders[tokenizer_json] = (Tokenizer.from_str(tokenizer_json), {})
     tokenizer, known = _encoders[tokenizer_json]
-    parts = (text or "").replace("\n", " ").split(" ")
-    try:
-        return b"".join([known[w] for w in parts])
-    except KeyError:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-    out = []
-    for w in parts:
+    if len(known) > CACHED_WORDS:
+        known.clear()
+
+    def ids_of(w: str) -> bytes:
         ids = known.get(w)
         if ids is None:
-            ids = np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+            if w[-1:] in (".", ",") and w[-2:-1].isalpha():  # signs after a letter are tokens of their own
+                ids = ids_of(w[:-1]) + ids_of(w[-1])
+            elif w.isascii() and (lower := w.lower()) != w and "<|" not in w:
+                ids = ids_of(lower)
+            else:
+                ids = np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
             if len(w) <= 64:
                 known[w] = ids
-        out.append(ids)
-    return b"".join(out)
+        return ids
+
+    return b"".join([ids_of(w) for w in (text or "").replace("\n", " ").split(" ")])
 
 
 def document_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int) -> DataFrame:
