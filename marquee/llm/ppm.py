@@ -73,11 +73,32 @@ def _shard(kind: int, keys: np.ndarray, shards: int) -> np.ndarray:
     return ((place * 0x5851F42D4C957F2D) >> 33) % shards
 
 
-def _distinct(keys: list[np.ndarray], kind: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """(distinct keys in the order of their shards, where each shard's block ends)."""
-    distinct = np.unique(np.concatenate([np.empty(0, np.int64), *keys]))
-    shard = _shard(kind, distinct, shards)
-    return distinct[np.argsort(shard, kind="stable")], np.cumsum(np.bincount(shard, minlength=shards))
+def _by_shard(keys: np.ndarray, kind: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order of sorted keys by shard, where each shard's block ends)."""
+    shard = _shard(kind, keys, shards)
+    return np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=shards))
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sorted distinct keys, their summed counts)."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+
+
+def _encoded(texts: list[str]) -> list[bytes]:
+    return [t.encode("utf-8", "replace") for t in texts]
+
+
+def _looked_up(codes: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each code; searching them in order is many times faster."""
+    order = np.argsort(codes)
+    ordered = codes[order]
+    new = np.diff(ordered, prepend=ordered[:1] - 1) != 0
+    out = np.empty(len(codes))
+    out[order] = values[np.searchsorted(keys, ordered[new])][np.cumsum(new) - 1]
+    return out
 
 
 def _packed(keys: np.ndarray) -> bytes:
@@ -96,20 +117,17 @@ def _bucket_counts(shards: int):
         found: dict[int, tuple[list, list]] = {_CONTEXT: ([], []), _WORD: ([], [])}
         for held_out, part in docs.groupby("held_out"):
             for _, texts in _slices(part["text"]):
-                codes, _ = context_codes([t.encode("utf-8", "replace") for t in texts])
-                seen = pc.value_counts(pa.array(codes))
                 keys, index, _ = word_keys(texts)
-                for kind, k, n in ((_CONTEXT, seen.field(0).to_numpy(), seen.field(1).to_numpy()), (_WORD, keys, np.bincount(index, minlength=len(keys)))):
+                for kind, k, n in ((_CONTEXT, *np.unique(context_codes(_encoded(texts))[0], return_counts=True)),
+                                   (_WORD, keys, np.bincount(index, minlength=len(keys)))):
                     found[kind][0].append(k)
                     found[kind][1].append(n * (not held_out))
-        codes = np.concatenate(found[_CONTEXT][0])
-        found[_SHORT] = [codes & 0xFFFFFF], found[_CONTEXT][1]
+        found = {kind: _summed(*map(np.concatenate, parts)) for kind, parts in found.items()}
+        found[_SHORT] = _summed(found[_CONTEXT][0] & 0xFFFFFF, found[_CONTEXT][1])
         out = []
         for kind, (keys, counts) in found.items():
-            distinct, ends = _distinct(keys, kind, 1 if kind == _SHORT else shards)
-            order = np.argsort(distinct)
-            place = order[np.searchsorted(distinct, np.concatenate(keys), sorter=order)] if len(distinct) else np.empty(0, np.int64)
-            n = np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct)).astype("<i4")
+            order, ends = _by_shard(keys, kind, 1 if kind == _SHORT else shards)
+            distinct, n = keys[order], counts[order].astype("<i4")
             for shard, (a, b) in enumerate(zip(np.concatenate(([0], ends)), ends)):
                 if b > a:
                     out.append((kind, shard, _packed(distinct[a:b]), n[a:b].tobytes()))
@@ -174,27 +192,26 @@ def _bucket_scores(shards: int, end_count: int, tokens: int, known_words: int):
     """Score one bucket's documents with the values it asked for."""
 
     def score(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        coded, words = [], []
-        for first, texts in _slices(docs["text"]):
-            codes, owner = context_codes([t.encode("utf-8", "replace") for t in texts])
-            codes = pa.array(codes).dictionary_encode()
-            coded.append((first, codes.dictionary.to_numpy(), codes.indices.to_numpy(), owner))
-            words.append((first, *word_keys(texts)))
         total, base, n_words, n_known = (np.zeros(len(docs)) for _ in range(4))
         answers = answers.sort_values("shard")
-        for kind, parts in ((_CONTEXT, coded), (_WORD, words)):
-            keys, _ = _distinct([p[1] for p in parts], kind, shards)
-            values = np.frombuffer(b"".join(answers["data"][answers["kind"] == kind]), "<f4").astype(float)
-            order = np.argsort(keys)
-            keys, values = keys[order], values[order]
-            for first, own, index, owner in parts:
-                each = values[np.searchsorted(keys, own)][index]
-                if kind == _CONTEXT:
-                    total += np.bincount(owner + first, weights=each, minlength=len(docs))
-                else:
-                    base += np.bincount(owner + first, weights=np.log10(each + 1), minlength=len(docs))
-                    n_words += np.bincount(owner + first, minlength=len(docs))
-                    n_known += np.bincount(owner + first, weights=each > 0, minlength=len(docs))
+
+        def answered(kind: int, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            distinct = np.unique(np.concatenate(keys))
+            values = np.empty(len(distinct))
+            values[_by_shard(distinct, kind, shards)[0]] = np.frombuffer(b"".join(answers["data"][answers["kind"] == kind]), "<f4")
+            return distinct, values
+
+        contexts = answered(_CONTEXT, [np.unique(context_codes(_encoded(texts))[0]) for _, texts in _slices(docs["text"])])
+        words = [(first, *word_keys(texts)) for first, texts in _slices(docs["text"])]
+        counts = answered(_WORD, [keys for _, keys, _, _ in words])
+        for first, texts in _slices(docs["text"]):
+            codes, owner = context_codes(_encoded(texts))
+            total += np.bincount(owner + first, weights=_looked_up(codes, *contexts), minlength=len(docs))
+        for first, keys, index, owner in words:
+            each = _looked_up(keys, *counts)[index]
+            base += np.bincount(owner + first, weights=np.log10(each + 1), minlength=len(docs))
+            n_words += np.bincount(owner + first, minlength=len(docs))
+            n_known += np.bincount(owner + first, weights=each > 0, minlength=len(docs))
         n = n_words.astype(np.int64) + 1
         return pd.DataFrame({
             "doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": n, "n_known": n_known.astype(np.int64) + (end_count > 0),
