@@ -45,9 +45,16 @@ def read_ratings_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated rating lines (user, movie, rating, epoch) with a fixed schema.
 
     Empty, non-numeric, fractional or out-of-range fields become null; short lines give nulls
-    for the missing fields. Files are split across tasks like any text input.
+    for the missing fields. Every line gives a row, also one of only tabs, which a CSV reader skips.
+    Files are split across tasks like any text input.
     """
-    return _text_options(spark.read, "\t").schema(RATINGS_TSV_SCHEMA).csv(path)
+    parts = F.split("value", "\t")
+
+    def number(i: int, field: T.StructField):
+        text = F.get(parts, F.lit(i))
+        return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast(field.dataType)).alias(field.name)
+
+    return spark.read.text(path).select(*[number(i, f) for i, f in enumerate(RATINGS_TSV_SCHEMA.fields)])
 
 
 def read_users_psv(spark: SparkSession, path: str) -> DataFrame:

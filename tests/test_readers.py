@@ -82,3 +82,10 @@ def test_event_feed_repeated_keys_take_the_last_value(spark, tmp_path):
     assert rows["1"]["movieId"] == "10" and rows["1"]["genres"] is None
     assert rows["2"]["genres"] == ["Drama"]
     assert rows["4"] is None and "3" not in rows
+
+
+def test_rating_lines_of_only_tabs_are_rows(spark, tmp_path):
+    path = tmp_path / "ratings.tsv"
+    path.write_text("1\t2\t3\t4\n\t\t\t\n5\tx\t3.5\t 7\n")
+    got = [tuple(r) for r in read_ratings_tsv(spark, str(path)).collect()]
+    assert got == [(1, 2, 3, 4), (None, None, None, None), (5, None, None, None)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import epoch_day
 from marquee.operators.events import decode_messages, valid_typed_events
+from marquee.plans import streams
 from marquee.session import read_table, scratch_path
 from marquee.sources.topic import read_topic_stream
 from marquee.streaming import jobs as sj
@@ -162,3 +163,25 @@ def test_replay_round_trip_equals_built_events(spark, sf001):
         F.col("movie.genres").alias("genres"), "rating", "timestamp")
     assert got.count() == built.count()
     assert got.exceptAll(built).count() == 0 and built.exceptAll(got).count() == 0
+
+
+def test_topic_dump_may_be_a_folder_of_part_files(spark, sf001, tmp_path):
+    for name in ("user_factors", "item_factors", "ratings"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    spark.read.parquet(f"{sf001}/rating_messages.parquet").repartition(3).write.parquet(str(tmp_path / "rating_messages.parquet"))
+    for job in (streams.stream_source, streams.stream_decode, streams.stream_append, streams.ingest_rating_stream,
+                streams.dedupe_redelivered_events, streams.stream_daily_ratings, streams.stream_recommend):
+        assert 0 < job(spark, sf001).count() == job(spark, str(tmp_path)).count(), job.__name__
+
+
+def test_missing_topic_dump_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="rating_messages"):
+        streams.stream_source(spark, str(tmp_path))
+
+
+def test_kafka_starts_at_the_earliest_offset_unless_told_otherwise():
+    from marquee.sources.topic import _kafka_options
+
+    assert _kafka_options("host:1", "t", None)["startingOffsets"] == "earliest"
+    assert _kafka_options("host:1", "t", 5)["startingOffsets"] == "earliest"
+    assert _kafka_options("host:1", "t", {0: 7})["startingOffsets"] == '{"t": {"0": 7}}'
