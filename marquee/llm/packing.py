@@ -7,10 +7,12 @@ again, its pieces are exchanged between partitions and packed anew.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -20,44 +22,58 @@ from pyspark.sql import functions as F
 from marquee.llm.common import stored
 
 #: Words whose token ids a Python worker remembers before it starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_encoders: dict[str, tuple] = {}
+_encoders: dict[str, WordIds] = {}
 
 
-def token_ids(text: str | None, tokenizer_json: str) -> bytes:
-    """The text's token ids as little-endian unsigned 32-bit integers.
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-    For tokenizers that drop white space, so that the blank-separated parts of a text can be encoded
-    one by one, and that lower-case them; frequent parts are remembered within the worker.
-    """
-    if tokenizer_json not in _encoders:
-        from tokenizers import Tokenizer
 
-        _encoders[tokenizer_json] = (Tokenizer.from_str(tokenizer_json), {})
-    tokenizer, known = _encoders[tokenizer_json]
-    if len(known) > CACHED_WORDS:
-        known.clear()
+class WordIds(dict):
+    """Token ids by word, encoded when first asked for, as little-endian unsigned 32-bit integers.
+
+    For byte-level tokenizers that drop white space and lower-case, so that words can be encoded one
+    by one. Plain Latin words, nearly all, go straight to the vocabulary model, and signs after a letter
+    are tokens of their own; any other word takes the tokenizer's full path.
+    """
 
-    def ids_of(w: str) -> bytes:
-        ids = known.get(w)
-        if ids is None:
-            if w[-1:] in (".", ",") and w[-2:-1].isalpha():  # signs after a letter are tokens of their own
-                ids = ids_of(w[:-1]) + ids_of(w[-1])
-            elif w.isascii() and (lower := w.lower()) != w and "<|" not in w:
-                ids = ids_of(lower)
-            else:
-                ids = np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-            if len(w) <= 64:
-                known[w] = ids
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, word: str) -> bytes:
+        lower = word.lower()
+        if lower.isalpha() and max(lower) < "\u0250":
+            plain = lower if lower.isascii() else self.byte_level.pre_tokenize_str(lower)[0][0]
+            ids = _packed([t.id for t in self.model.tokenize(plain)])
+        elif "<|" not in word and (stem := word.rstrip(punctuation)) != word and stem[-1:].lower().isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(word) <= 64:
+            self[word] = ids
         return ids
 
-    return b"".join([ids_of(w) for w in (text or "").replace("\n", " ").split(" ")])
+
+def token_ids(text: str | None, tokenizer_json: str) -> bytes:
+    """The text's token ids as little-endian unsigned 32-bit integers; see ``WordIds`` for the tokenizers meant."""
+    if tokenizer_json not in _encoders:
+        _encoders[tokenizer_json] = WordIds(tokenizer_json)
+    known = _encoders[tokenizer_json]
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    return b"".join(map(known.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 def document_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int) -> DataFrame:
     """Token pieces of at most ``length`` ids per document, each document ending in ``end_id``."""
-    end = np.array([end_id], "<u4").tobytes()
+    end = _packed([end_id])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         slot = 0
