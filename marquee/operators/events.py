@@ -30,8 +30,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per record: partition, offset and the event fields, all still text.
 
     Works unchanged on a batch table of records and on a streaming DataFrame from the topic.
+    ``inline`` keeps the optimizer from copying the JSON parser into every later filter.
     """
-    decoded = messages.select(*RECORD_KEY, decode_event(value_text(F.col("value"))).alias("e"))
+    event = decode_event(value_text(F.col("value")))
+    decoded = messages.select(*RECORD_KEY, F.inline(F.array(F.struct(event.alias("e")))))
     return decoded.select(*RECORD_KEY, *[F.col("e").getField(f).alias(f) for f in EVENT_FIELDS])
 
 

@@ -75,12 +75,8 @@ def user_history(ratings: DataFrame, user_id: int) -> DataFrame:
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
-    """Distinct (user_id, movie_id) pairs of the log, nulls dropped; the exclusion set for scoring."""
-    return (
-        ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-        .select("user_id", "movie_id")
-        .distinct()
-    )
+    """(user_id, movie_id) of every rating with both ids, whatever its stars; repeats stay, so nothing is shuffled."""
+    return ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()).select("user_id", "movie_id")
 
 
 def with_day(ratings: DataFrame) -> DataFrame:

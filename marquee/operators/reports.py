@@ -190,6 +190,23 @@ def ratings_by_day(ratings: DataFrame) -> DataFrame:
     )
 
 
+def user_retention(ratings: DataFrame) -> DataFrame:
+    """Per cohort (month of a user's first rating) and months since: how many of its users rated then.
+
+    Rows with epochs outside 1970 to 2099 are left out, since a broken clock would move a user's first
+    month. The log is reduced to (user, month) pairs map-side; a user has few months, so each user's
+    months are gathered in one row.
+    """
+    in_range = (F.col("timestamp") > 0) & (F.col("timestamp") < MAX_EVENT_EPOCH)
+    months = valid_ratings(ratings).where(in_range).select("user_id", F.trunc(epoch_day(F.col("timestamp")), "month").alias("month")).distinct()
+    per_user = months.groupBy("user_id").agg(F.min("month").alias("cohort"), F.collect_list("month").alias("active"))
+    since = per_user.select("cohort", F.explode("active").alias("month")).select(
+        "cohort", (12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")).cast("int").alias("months"))
+    active = since.groupBy("cohort", "months").agg(F.count(F.lit(1)).alias("active"))
+    users = F.max(F.when(F.col("months") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("users", users).select("cohort", "months", "users", "active", (F.col("active") / F.col("users")).alias("share"))
+
+
 def popular_movies_top_k(ratings: DataFrame, catalog: DataFrame, k: int = 20) -> DataFrame:
     """The k movies with the most distinct raters (ties: smaller id), mean stars and a title."""
     if k < 1:

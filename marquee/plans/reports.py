@@ -51,6 +51,11 @@ def ratings_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.ratings_by_day(_ratings(spark, tables_dir))
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users keep rating after their first month, by monthly cohort."""
+    return rep.user_retention(_ratings(spark, tables_dir))
+
+
 def popular_movies_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k movies rated by the most distinct users."""
     return rep.popular_movies_top_k(_ratings(spark, tables_dir), load_catalog(spark, tables_dir), k)
@@ -172,6 +177,17 @@ FROM (SELECT *, {_DAY} AS day FROM ({VALID_RATINGS_SQL})) WHERE day IS NOT NULL
 """
 
 
+USER_RETENTION_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id, CAST(date_trunc('month', {_DAY}) AS DATE) AS month
+           FROM ({VALID_RATINGS_SQL}) WHERE timestamp > 0 AND timestamp < 4102444800),
+c AS (SELECT user_id, min(month) AS cohort FROM r GROUP BY user_id),
+u AS (SELECT cohort, count(*) AS users FROM c GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months, any_value(users) AS users,
+       count(*) AS active, count(*) / any_value(users) AS share
+FROM r JOIN c USING (user_id) JOIN u USING (cohort) GROUP BY cohort, months
+"""
+
+
 def _popular_sql() -> str:
     from marquee.plans.catalog import CATALOG_SQL
 

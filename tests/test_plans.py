@@ -40,6 +40,11 @@ def test_event_lookup_prunes_columns(spark, sf01):
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in text
 
 
+def test_event_filters_do_not_parse_again(spark, sf01):
+    for df in (events.events_by_user(spark, sf01), events.events_by_item(spark, sf01, 7), events.model_monitor(spark, sf01)):
+        assert not re.search(r"^Condition\s*:.*from_json", plan_text(df), re.M)
+
+
 def test_single_user_scoring_broadcasts_one_row(spark, sf01):
     text = plan_text(recommend.recommend_unrated_for_user(spark, sf01, 123))
     assert "BroadcastHashJoin" in text
