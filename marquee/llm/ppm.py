@@ -91,16 +91,6 @@ def _encoded(texts: list[str]) -> list[bytes]:
     return [t.encode("utf-8", "replace") for t in texts]
 
 
-def _looked_up(codes: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each code; searching them in order is many times faster."""
-    order = np.argsort(codes)
-    ordered = codes[order]
-    new = np.diff(ordered, prepend=ordered[:1] - 1) != 0
-    out = np.empty(len(codes))
-    out[order] = values[np.searchsorted(keys, ordered[new])][np.cumsum(new) - 1]
-    return out
-
-
 def _packed(keys: np.ndarray) -> bytes:
     """Sorted keys as differences, which compress well."""
     return np.diff(keys, prepend=0).astype("<i8").tobytes()
@@ -195,20 +185,23 @@ def _bucket_scores(shards: int, end_count: int, tokens: int, known_words: int):
         total, base, n_words, n_known = (np.zeros(len(docs)) for _ in range(4))
         answers = answers.sort_values("shard")
 
-        def answered(kind: int, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        def answered(kind: int, keys: list[np.ndarray]) -> list[np.ndarray]:
+            """The values of each slice's distinct keys."""
             distinct = np.unique(np.concatenate(keys))
             values = np.empty(len(distinct))
             values[_by_shard(distinct, kind, shards)[0]] = np.frombuffer(b"".join(answers["data"][answers["kind"] == kind]), "<f4")
-            return distinct, values
+            return [values[np.searchsorted(distinct, k)] for k in keys]
 
-        contexts = answered(_CONTEXT, [np.unique(context_codes(_encoded(texts))[0]) for _, texts in _slices(docs["text"])])
-        words = [(first, *word_keys(texts)) for first, texts in _slices(docs["text"])]
-        counts = answered(_WORD, [keys for _, keys, _, _ in words])
+        slices = []
         for first, texts in _slices(docs["text"]):
             codes, owner = context_codes(_encoded(texts))
-            total += np.bincount(owner + first, weights=_looked_up(codes, *contexts), minlength=len(docs))
-        for first, keys, index, owner in words:
-            each = _looked_up(keys, *counts)[index]
+            keys, place = np.unique(codes, return_inverse=True)
+            slices.append((first, keys, place.astype(np.int32), np.flatnonzero(np.diff(owner, prepend=-1))))
+        for (first, _, place, starts), values in zip(slices, answered(_CONTEXT, [keys for _, keys, _, _ in slices])):
+            total[first:first + len(starts)] = np.add.reduceat(values[place], starts)  # every text has its end at least
+        words = [(first, *word_keys(texts)) for first, texts in _slices(docs["text"])]
+        for (first, _, index, owner), counts in zip(words, answered(_WORD, [keys for _, keys, _, _ in words])):
+            each = counts[index]
             base += np.bincount(owner + first, weights=np.log10(each + 1), minlength=len(docs))
             n_words += np.bincount(owner + first, minlength=len(docs))
             n_known += np.bincount(owner + first, weights=each > 0, minlength=len(docs))
