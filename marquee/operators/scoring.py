@@ -26,6 +26,9 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 USER_BLOCK = 8192
 ITEM_BLOCK = 16384
 SCORE_CHUNK = 256
+# Blocks where every pair is returned: a task hands over about four million scored pairs at a time.
+ALL_PAIRS_USER_BLOCK = 1024
+ALL_PAIRS_ITEM_BLOCK = 4096
 
 CANDIDATE_SCHEMA = "user_id bigint, movie_id bigint, score float"
 
@@ -284,7 +287,8 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: D
 
 
 def score_unrated(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame,
-                  users: DataFrame, user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+                  users: DataFrame, user_block: int = ALL_PAIRS_USER_BLOCK,
+                  item_block: int = ALL_PAIRS_ITEM_BLOCK) -> DataFrame:
     """For a batch of users: a prediction for every model-known movie each has not rated.
 
     The batch's distinct ids are checkpointed once (a small table), so a batch derived from a
@@ -304,9 +308,10 @@ def score_unrated(user_factors: DataFrame, item_factors: DataFrame, ratings: Dat
 def recommend_with_titles(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame,
                           catalog: DataFrame, user_id: int, k: int = 10) -> DataFrame:
     """One user's top-k unseen movies with a title and genre list from the catalog."""
-    spark = ratings.sparkSession
-    who = spark.range(1).select(F.lit(user_id).cast("bigint").alias("user_id"))
-    top = recommend_top_k(user_factors, item_factors, ratings.where(F.col("user_id") == F.lit(user_id)), k, who)
+    order = [F.col("score").desc(), F.col("movie_id").asc()]
+    scored = score_unrated_for_user(user_factors, item_factors, ratings, user_id).withColumnRenamed("als_prediction", "score")
+    top = scored.orderBy(*order).limit(k).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)).cast("int"))
     # One title and genre list per catalog movie, so the top list is computed once and joined.
     info = (
         catalog.where(F.col("movie_id").isNotNull())

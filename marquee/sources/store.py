@@ -1,6 +1,6 @@
-"""Stored collections: named Parquet tables under a store root.
+"""Stored collections: named tables under a store root, Parquet unless another format is asked for.
 
-A collection is either a plain folder of Parquet files (appended to) or, for keyed tables that
+A collection is either a plain table that is appended to (in any Spark format, with its options) or, for keyed tables that
 are merged, a series of immutable versions with a small version log; readers take the latest
 version, so a merge that fails halfway leaves the previous version in place.
 """
@@ -19,37 +19,35 @@ def collection_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def ensure(spark: SparkSession, root: str, name: str, schema: T.StructType) -> str:
+def ensure(spark: SparkSession, root: str, name: str, schema: T.StructType, fmt: str = "parquet", **options: str) -> str:
     """Create collection ``name`` empty with ``schema`` unless it exists; an existing one is untouched."""
     path = collection_path(root, name)
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    spark.createDataFrame([], schema).write.format(fmt).options(**options).mode("ignore").save(path)
     return path
 
 
-def append(df: DataFrame, root: str, name: str) -> str:
-    """Append rows to collection ``name`` (created on first use); no ids, no deduplication."""
+def write(df: DataFrame, root: str, name: str, mode: str, fmt: str = "parquet", **options: str) -> str:
+    """Write with mode 'append' or 'overwrite'."""
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"write mode must be append or overwrite, got {mode!r}")
     path = collection_path(root, name)
-    df.write.mode("append").parquet(path)
+    df.write.format(fmt).options(**options).mode(mode).save(path)
     return path
 
 
-def overwrite(df: DataFrame, root: str, name: str) -> str:
-    """Replace collection ``name`` with ``df``."""
-    path = collection_path(root, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+def append(df: DataFrame, root: str, name: str, fmt: str = "parquet", **options: str) -> str:
+    """Append rows to collection ``name`` (created on first use); no ids, no deduplication."""
+    return write(df, root, name, "append", fmt, **options)
 
 
-def write(df: DataFrame, root: str, name: str, mode: str) -> str:
-    """Write with mode 'append' or 'overwrite'."""
-    if mode not in ("append", "overwrite"):
-        raise ValueError(f"write mode must be append or overwrite, got {mode!r}")
-    return append(df, root, name) if mode == "append" else overwrite(df, root, name)
+def overwrite(df: DataFrame, root: str, name: str, fmt: str = "parquet", **options: str) -> str:
+    """Replace collection ``name`` with ``df``."""
+    return write(df, root, name, "overwrite", fmt, **options)
 
 
-def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Every row of collection ``name`` (no paging limit)."""
-    return spark.read.parquet(collection_path(root, name))
+    return spark.read.format(fmt).options(**options).load(collection_path(root, name))
 
 
 # ---- versioned collections ------------------------------------------------------------------

@@ -115,3 +115,13 @@ def test_publish_twice_keeps_offsets_unique(spark):
     assert back.count() == 100
     assert back.select("partition", "offset").distinct().count() == 100
     assert back.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_collections_in_another_format(spark):
+    root = scratch_path(spark, "orc-store")
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id long, name string")
+    store.ensure(spark, root, "things", rows.schema, "orc", compression="zlib")
+    assert store.read(spark, root, "things", "orc").count() == 0
+    store.append(rows, root, "things", "orc", compression="zlib")
+    store.append(rows, root, "things", "orc")
+    assert sorted(r["id"] for r in store.read(spark, root, "things", "orc").collect()) == [1, 1, 2, 2]
