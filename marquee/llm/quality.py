@@ -179,8 +179,9 @@ def document_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with their columns unchanged.
 
-    The statistics are computed a second time for the verdict, so no text is shuffled or stored.
+    Rows within the plain limits are stored with their statistics, so each text is examined once; the
+    estimate reads only the statistics of that copy.
     """
-    rows = with_statistics(docs)
-    vectors = stored(spark, rows.where(~F.col("base_failed")).select(*GROUP, *FEATURES), "quality-vectors")
-    return judge(rows, mcd_estimate(spark, vectors)).where("kept").select("row.*")
+    rows = with_statistics(docs).where(~F.col("base_failed")).select("row", *GROUP, *FEATURES, "base_failed")
+    rows = stored(spark, rows, "quality-rows")
+    return judge(rows, mcd_estimate(spark, rows)).where("kept").select("row.*")
