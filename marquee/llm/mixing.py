@@ -134,8 +134,8 @@ def mix_rates(spark: SparkSession, docs: DataFrame, labels: DataFrame, targets:
 def mix_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, targets: dict[str, float], seed: int = 42) -> DataFrame:
     """The rows of ``docs``, each as often as its rate asks (see ``mix_rates``); copies keep their id."""
     model = classifier(docs, labels, list(targets))
-    rows = with_posteriors(docs, model)
-    rates = document_rates(stored(spark, rows.select("n_tokens", "posterior"), "posteriors"), list(targets.values()))
+    rows = stored(spark, with_posteriors(docs, model), "posteriors")
+    rates = document_rates(rows, list(targets.values()))
     copies = _copies(rates, F.col("row.doc_id"), seed)
     return rows.select("row", copies.alias("copies")).where("copies > 0").select(
         "row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
