@@ -1,10 +1,11 @@
 """Near-duplicate embeddings through a robust-pruned neighbour graph.
 
 Vectors are assigned to their nearest cluster centres, more than one each, so that shards overlap.
-Every shard builds a pruned neighbour graph; the adjacency lists of a vector from all its shards are
-united; then each vector is looked up in its shards by greedy search from the medoid, and the range
-around it is expanded over the graph. Links are verified by cosine in double precision, and counted in
-one shard only, so no pair of vectors ever leaves a task.
+Every shard builds a pruned neighbour graph, whose separate parts are joined wherever two vectors are
+close enough; the adjacency lists of a vector from all its shards are united; then each vector's range
+is expanded over the graph from the vector itself, which reaches all its links in the shard. Links are
+verified by cosine in double precision, and counted in one shard only, so no pair of vectors ever
+leaves a task.
 """
 
 from __future__ import annotations
@@ -46,19 +47,19 @@ def cluster_centres(sample: np.ndarray, k: int, rounds: int = 8, seed: int = 42)
     return centres
 
 
-def pruned_neighbours(cosine: np.ndarray, degree: int, alpha: float = 1.2, pool: int = 64) -> np.ndarray:
-    """Neighbour lists (row, degree), -1 where fewer: the nearest first, skipping whatever lies closer,
-    by the factor alpha, to a neighbour already taken."""
+def pruned_neighbours(cosine: np.ndarray, threshold: float, degree: int, alpha: float = 1.2, pool: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Edges (row, neighbour) between rows within the threshold: each row's nearest first, skipping whatever
+    lies closer, by the factor alpha, to a neighbour already taken."""
     n = len(cosine)
     pool = min(pool, n - 1)
-    out = np.full((n, degree), -1)
     if pool < 1:
-        return out
-    near = cosine.copy()
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    near = np.where(cosine >= threshold, cosine, -np.inf)
     np.fill_diagonal(near, -np.inf)
     found = np.argpartition(-near, pool - 1, axis=1)[:, :pool]
     distance = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, found, axis=1), 0))
-    alive = np.ones(found.shape, bool)
+    alive = np.isfinite(distance)
+    out = np.full((n, degree), -1)
     rows = np.arange(n)
     for k in range(degree):
         best = np.where(alive, distance, np.inf).argmin(axis=1)
@@ -70,50 +71,42 @@ def pruned_neighbours(cosine: np.ndarray, degree: int, alpha: float = 1.2, pool:
         between = np.sqrt(np.maximum(2 - 2 * cosine[taken[:, None], found], 0))
         alive &= alpha * between > distance
         alive[rows, best] = False
-    return out
+    row, k = np.nonzero(out >= 0)
+    return row, out[row, k]
+
+
+def parts(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest row that each of ``n`` rows reaches over the edges a-b, followed either way."""
+    root = np.arange(n)
+    while True:
+        lowest, joined = np.minimum(root[a], root[b]), root.copy()
+        np.minimum.at(joined, root[a], lowest)
+        np.minimum.at(joined, root[b], lowest)
+        joined = joined[joined]
+        if (joined == root).all():
+            return root
+        root = joined
 
 
-def range_search(cosine: np.ndarray, neighbours: np.ndarray, threshold: float, slack: float = 0.1) -> np.ndarray:
-    """Matrix of rows found within the cosine threshold of each row by walking the graph.
+def join_parts(cosine: np.ndarray, threshold: float, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The edges a-b and the closest edges between parts that they leave separate, until no two rows
+    within the threshold lie in different parts.
 
-    Each row is searched greedily from the medoid; a walk that ends short of its own vector resumes
-    there. The range then grows over neighbours as long as they lie within threshold - slack.
+    The nearest neighbours of a vector in a dense group all belong to that group, so pruned lists alone
+    can leave out every edge to another group close by.
     """
-    n = len(cosine)
-    rows, at = np.arange(n), np.full(n, int(cosine.sum(axis=1).argmax()))
+    rows = np.arange(len(cosine))
     while True:
-        options = neighbours[at]
-        value = np.where(options >= 0, cosine[rows[:, None], options], -np.inf)
-        best = value.argmax(axis=1)
-        better = value[rows, best] > cosine[rows, at]
-        if not better.any():
-            break
-        at = np.where(better, options[rows, best], at)
-    seen = np.zeros((n, n), bool)
-    seen[rows, at] = seen[rows, rows] = True
-    query, node = np.nonzero(seen)
-    while len(query):
-        node = neighbours[node]
-        query = np.broadcast_to(query[:, None], node.shape)[node >= 0]
-        node = node[node >= 0]
-        new = ~seen[query, node] & (cosine[query, node] >= threshold - slack)
-        flat = np.unique(query[new] * n + node[new])
-        query, node = flat // n, flat % n
-        seen[query, node] = True
-    found = seen & (cosine >= threshold)
-    np.fill_diagonal(found, False)
-    return found | found.T
-
-
-def _roots(found: np.ndarray) -> np.ndarray:
-    """Smallest row that each row reaches."""
-    root = np.arange(len(found))
-    while True:
-        lowest = np.minimum(root, np.where(found, root[None, :], len(found)).min(axis=1, initial=len(found)))
-        lowest = np.minimum(lowest, lowest[lowest])
-        if (lowest == root).all():
-            return root
-        root = lowest
+        root = parts(len(cosine), a, b)
+        across = np.where(root[:, None] != root[None, :], cosine, -np.inf)
+        best = across.argmax(axis=1)
+        value = across[rows, best]
+        ends = np.nonzero(value >= threshold)[0]
+        if not len(ends):
+            return a, b
+        ends = ends[np.lexsort((-value[ends], root[ends]))]
+        ends = ends[np.unique(root[ends], return_index=True)[1]]
+        a, b = np.concatenate([a, ends]), np.concatenate([b, best[ends]])
 
 
 def _cells(members: DataFrame) -> DataFrame:
@@ -127,11 +120,15 @@ def _cells(members: DataFrame) -> DataFrame:
     return dealt.withColumn("other", other).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "blocks")
 
 
-def _build(degree: int):
+def _build(threshold: float, degree: int):
     def build(cell: pd.DataFrame) -> pd.DataFrame:
         x, ids = np.stack(cell["unit"].to_numpy()), cell["id"].to_numpy()
-        lists = pruned_neighbours(x @ x.T, degree)
-        return pd.DataFrame({"id": ids, "near": [ids[row[row >= 0]] for row in lists]})
+        cosine = x @ x.T
+        a, b = join_parts(cosine, threshold, *pruned_neighbours(cosine, threshold, degree))
+        order = np.argsort(a, kind="stable")
+        linked, starts = np.unique(a[order], return_index=True)
+        lists = np.split(ids[b[order]], starts[1:]) if len(linked) else []
+        return pd.DataFrame({"id": ids[linked], "near": pd.Series(lists, dtype=object)})
 
     return build
 
@@ -139,25 +136,26 @@ def _build(degree: int):
 def _search(threshold: float):
     def search(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.sort_values("id", ignore_index=True)
-        ids, shard = cell["id"].to_numpy(), cell["shard"].iloc[0]
-        sizes = cell["near"].map(len).to_numpy()
-        linked, row = np.concatenate(cell["near"].to_numpy()).astype(np.int64), np.repeat(np.arange(len(ids)), sizes)
+        ids, shard, weight = cell["id"].to_numpy(), cell["shard"].iloc[0], cell["weight"].to_numpy()
+        linked, row = np.concatenate(cell["near"].to_numpy()).astype(np.int64), np.repeat(np.arange(len(ids)), cell["near"].map(len))
         place = np.minimum(np.searchsorted(ids, linked), len(ids) - 1)
         here = ids[place] == linked
-        row, place = row[here], place[here]
-        counts = np.bincount(row, minlength=len(ids))
-        neighbours = np.full((len(ids), max(1, counts.max())), -1)
-        neighbours[row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)] = place
-        x = np.stack(cell["unit"].to_numpy())
-        found = range_search(x @ x.T, neighbours, threshold)
-        # A pair counts in the smallest shard that both share, and there in the cell of their two blocks.
-        shards, block = np.stack(cell["shards"].to_numpy()), cell["block"].to_numpy()
-        for a in shards.T:
-            for b in shards.T:
-                found &= ~((a[:, None] == b[None, :]) & (a[:, None] < shard))
-        if cell["low"].iloc[0] != cell["high"].iloc[0]:
-            found &= block[:, None] != block[None, :]
-        return pd.DataFrame({"id": ids, "links": found @ cell["weight"].to_numpy(), "root": ids[_roots(found)]})
+        root = parts(len(ids), row[here], place[here])
+        x, shards, block = np.stack(cell["unit"].to_numpy()), np.stack(cell["shards"].to_numpy()), cell["block"].to_numpy()
+        split = cell["low"].iloc[0] != cell["high"].iloc[0]
+        links = np.zeros(len(ids), np.int64)
+        order = np.argsort(root, kind="stable")
+        for part in np.split(order, np.nonzero(np.diff(root[order]))[0] + 1):
+            found = x[part] @ x[part].T >= threshold
+            np.fill_diagonal(found, False)
+            # A pair counts in the smallest shard that both share, and there in the cell of their two blocks.
+            for a in shards[part].T:
+                for b in shards[part].T:
+                    found &= ~((a[:, None] == b[None, :]) & (a[:, None] < shard))
+            if split:
+                found &= block[part][:, None] != block[part][None, :]
+            links[part] = found @ weight[part]
+        return pd.DataFrame({"id": ids, "links": links, "root": ids[root]})
 
     return search
 
@@ -210,7 +208,7 @@ def _shard_links(spark: SparkSession, merged: DataFrame, dims: int, count: int,
     members = merged.select("id", "weight", "embedding").mapInPandas(assign, _VECTOR).withColumn("shard", F.explode("shards"))
     cells = stored(spark, _cells(stored(spark, members, "shard-members")), "shard-cells")
     key = ["shard", "low", "high"]
-    lists = cells.groupBy(*key).applyInPandas(_build(degree), "id long, near array<long>")
+    lists = cells.groupBy(*key).applyInPandas(_build(threshold, degree), "id long, near array<long>")
     united = stored(spark, lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "neighbour-lists")
     return stored(spark, cells.join(united, "id").groupBy(*key).applyInPandas(_search(threshold), "id long, links long, root long"), "vector-links")
 

@@ -223,6 +223,25 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i]["n_links"] == linked[i].sum() - 1 for i in range(len(vectors)))
 
 
+def test_dense_groups_close_to_each_other_are_linked(spark):
+    gen = np.random.default_rng(8)
+    middle = gen.normal(size=32)
+    middle /= np.linalg.norm(middle)
+    centres = [middle + 0.12 * axis for axis in np.linalg.qr(np.column_stack([middle, gen.normal(size=(32, 3))]))[0].T[1:]]
+    x = np.array([c + gen.normal(size=32) * 0.002 for c in centres for _ in range(100)])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    assert linked.all()
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = embeddings.near_duplicate_vectors(spark, rows).collect()
+    assert {(r["n_links"], r["component_id"], r["kept"]) for r in got} == {(299, 0, True), (299, 0, False)} and len(got) == 300
+
+
+def test_vectors_far_apart_link_with_nothing(spark):
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.eye(8))], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, embeddings.near_duplicate_vectors(spark, rows).collect())) == [(i, 0, i, True) for i in range(8)]
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
