@@ -103,6 +103,13 @@ def test_later_runs_of_lines_go_and_the_first_stays(spark):
     assert got == {1: rows[0][1], 2: "own c", 3: rows[2][1], 4: None, 5: "own e\n", 6: "x"}
 
 
+def test_a_long_line_repeats_on_its_own(spark):
+    long, short = " ".join(f"word{i}" for i in range(60)), "a short line"
+    rows = [(1, f"own a\n{long}\nown b\n{short}"), (2, f"own c\n{long}\nown d\n{short}\nown e"), (3, long), (4, short), (5, f"{long}\nown f\n{long}")]
+    got = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in line_dedup.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (f"own c\nown d\n{short}\nown e", 1), 3: ("", 1), 4: (short, 0), 5: ("own f", 2)}
+
+
 def test_packing_holds_every_token_once(spark, docs):
     from tokenizers import Tokenizer
 
