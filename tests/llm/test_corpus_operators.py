@@ -244,6 +244,18 @@ def test_dense_groups_close_to_each_other_are_linked(spark):
     assert {(r["n_links"], r["component_id"], r["kept"]) for r in got} == {(299, 0, True), (299, 0, False)} and len(got) == 300
 
 
+def test_links_across_many_shards_pass_the_recall_audit(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CLUSTER_ROWS", 100)  # more shards than a vector belongs to
+    gen = np.random.default_rng(4)
+    sizes = [70, 70, 210, *[3] * 300]
+    x = np.concatenate([gen.normal(size=32) + gen.normal(size=(n, 32)) * 0.1 for n in sizes])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    exact = {r["vec_id"]: r["n_links"] for r in embeddings.exact_links(vectors, vectors).collect()}
+    found = {r["vec_id"]: r["n_links"] for r in embeddings.near_duplicate_vectors(spark, vectors).collect()}
+    assert all(found[i] <= exact[i] for i in exact) and sum(exact.values()) > 50_000
+    assert sum(found.values()) >= 0.9 * sum(exact.values()) and sum(found[i] for i in range(350, len(x))) >= 0.9 * sum(exact[i] for i in range(350, len(x)))
+
+
 def test_vectors_far_apart_link_with_nothing(spark):
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.eye(8))], "vec_id long, embedding array<double>")
     assert sorted(map(tuple, embeddings.near_duplicate_vectors(spark, rows).collect())) == [(i, 0, i, True) for i in range(8)]
