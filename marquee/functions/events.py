@@ -34,17 +34,6 @@ _EVENT_SCHEMA_WITH_CORRUPT = T.StructType(
 MAX_EVENT_EPOCH = 4102444800
 
 
-def decode_event(text: Column) -> Column:
-    """JSON text to the event struct; permissive.
-
-    JSON numbers in text fields become their text ('7'); unknown keys are ignored; a field of the
-    wrong shape becomes null while the other fields are kept; null, empty or unparseable text
-    gives a null struct (all fields null once flattened). A key given twice takes its last value.
-    """
-    e = decode_event_with_corrupt(text)
-    return F.struct(*[e.getField(f).alias(f) for f in EVENT_FIELDS])
-
-
 def _is_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
@@ -70,42 +59,48 @@ def movie_from_text(movie_text: Column) -> Column:
     )
 
 
-def _last_key_wins(text: Column, parsed: Column) -> Column:
-    """The event of a flagged payload re-read so that a repeated key takes its last value.
+def parse_event(text: Column) -> Column:
+    """JSON text to the event struct, with a ``_corrupt_record`` field for text that did not fit; permissive.
+
+    JSON numbers in text fields become their text ('7'); unknown keys are ignored; a field of the
+    wrong shape becomes null while the other fields are kept; null, empty or unparseable text
+    gives a null struct. See ``last_movie_text`` for keys given twice.
+    """
+    return F.from_json(text, _EVENT_SCHEMA_WITH_CORRUPT, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def last_movie_text(text: Column, parsed: Column) -> Column:
+    """The text of the last ``movie`` value of a payload that ``parse_event`` flagged; null for clean ones.
 
     ``from_json`` keeps the last value of a key that fits the schema and only flags a later value
     of the wrong shape, so for ``"genres": [..], "genres": "a|b"`` it returns the list. Text fields
-    accept any value and already hold the last one; the two shaped fields (``movie`` must be an
-    object, ``genres`` a list) are read again as text, which always holds the last value, and
-    then checked for their shape. The record stays corrupt only if the last value of a shaped
-    field is wrong, or the payload is not a JSON object.
+    accept any value and already hold the last one; ``movie`` is read again as text, which always
+    holds the last value. Flagged payloads are a small share of the stream.
+    """
+    return F.when(parsed.getField(CORRUPT_FIELD).isNotNull(), F.from_json(text, "movie string").getField("movie"))
+
+
+def event_fields(text: Column, parsed: Column, movie_text: Column) -> list[Column]:
+    """The event's fields and ``_corrupt_record``, every repeated key taking its last value.
+
+    ``parsed`` and ``movie_text`` come from ``parse_event`` and ``last_movie_text``; pass them as columns
+    of an earlier step, since they are used many times. A record is corrupt only if the last value of
+    a shaped field (``movie`` an object, ``genres`` a list) is wrong, or it is not a JSON object.
     """
-    movie_text = F.from_json(text, "movie string").getField("movie")
+    flagged = parsed.getField(CORRUPT_FIELD).isNotNull()
     genres_text = F.from_json(movie_text, "genres string").getField("genres")
-    movie_is_object = _is_object(movie_text)
     wrong_shape = (
         ~F.coalesce(_is_object(text), F.lit(False))
-        | (movie_text.isNotNull() & ~movie_is_object)
-        | (movie_is_object & genres_text.isNotNull() & ~_is_array(genres_text))
+        | (movie_text.isNotNull() & ~_is_object(movie_text))
+        | (genres_text.isNotNull() & ~_is_array(genres_text))
     )
-    return F.struct(
+    return [
         parsed.getField("userId").alias("userId"),
-        movie_from_text(movie_text).alias("movie"),
+        F.when(flagged, movie_from_text(movie_text)).otherwise(parsed.getField("movie")).alias("movie"),
         parsed.getField("rating").alias("rating"),
         parsed.getField("timestamp").alias("timestamp"),
-        F.when(wrong_shape, parsed.getField(CORRUPT_FIELD)).alias(CORRUPT_FIELD),
-    )
-
-
-def decode_event_with_corrupt(text: Column) -> Column:
-    """Like ``decode_event`` but with a ``_corrupt_record`` field holding text that did not fit.
-
-    Payloads that parse cleanly take the single ``from_json`` pass; only flagged ones (a small
-    share of the stream) are re-read for repeated keys.
-    """
-    parsed = F.from_json(text, _EVENT_SCHEMA_WITH_CORRUPT, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    clean = parsed.isNull() | parsed.getField(CORRUPT_FIELD).isNull()
-    return F.when(clean, parsed).otherwise(_last_key_wins(text, parsed))
+        F.when(flagged & wrong_shape, parsed.getField(CORRUPT_FIELD)).alias(CORRUPT_FIELD),
+    ]
 
 
 def encode_event(event: Column) -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from marquee.functions.events import (
     CORRUPT_FIELD,
     EVENT_FIELDS,
-    decode_event,
-    decode_event_with_corrupt,
     encode_event,
+    event_fields,
+    last_movie_text,
+    parse_event,
     typed_id,
     typed_rating,
     valid_event,
@@ -26,30 +27,35 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _decoded(messages: DataFrame, *extra: str) -> DataFrame:
+    """(partition, offset, extra columns, ``_text``, event fields, ``_corrupt_record``, ``_no_event``).
+
+    ``inline`` holds the parser alone, so that no later projection or filter can copy it: every payload
+    is parsed once, and only flagged ones are looked at again.
+    """
+    keep = [*RECORD_KEY, *extra]
+    text = value_text(F.col("value"))
+    parsed = messages.select(*keep, text.alias("_text"), F.inline(F.array(F.struct(parse_event(text).alias("_parsed")))))
+    again = parsed.select(*keep, "_text", "_parsed", last_movie_text(F.col("_text"), F.col("_parsed")).alias("_movie"))
+    return again.select(*keep, "_text", *event_fields(F.col("_text"), F.col("_parsed"), F.col("_movie")),
+                        F.col("_parsed").isNull().alias("_no_event"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per record: partition, offset and the event fields, all still text.
 
     Works unchanged on a batch table of records and on a streaming DataFrame from the topic.
-    ``inline`` keeps the optimizer from copying the JSON parser into every later filter.
     """
-    event = decode_event(value_text(F.col("value")))
-    decoded = messages.select(*RECORD_KEY, F.inline(F.array(F.struct(event.alias("e")))))
-    return decoded.select(*RECORD_KEY, *[F.col("e").getField(f).alias(f) for f in EVENT_FIELDS])
+    return _decoded(messages).select(*RECORD_KEY, *EVENT_FIELDS)
 
 
 def decode_messages_with_corrupt(messages: DataFrame) -> DataFrame:
     """``decode_messages`` plus ``corrupt``: the text of a non-empty value that is not a JSON
     object or has a field of the wrong shape; null otherwise."""
-    text = value_text(F.col("value"))
     extra = [c for c in messages.columns if c.startswith("_")]
-    decoded = messages.select(*RECORD_KEY, *extra, text.alias("_text"), decode_event_with_corrupt(text).alias("e"))
-    non_empty = F.col("_text").isNotNull() & (F.length("_text") > 0)
-    corrupt = F.when(
-        non_empty,
-        F.coalesce(F.col("e").getField(CORRUPT_FIELD), F.when(F.col("e").isNull(), F.col("_text"))),
-    )
-    return decoded.select(
-        *RECORD_KEY, *[F.col("e").getField(f).alias(f) for f in EVENT_FIELDS], corrupt.alias("corrupt"), *extra
+    unread = F.when(F.col("_no_event") & (F.length("_text") > 0), F.col("_text"))
+    return _decoded(messages, *extra).select(
+        *RECORD_KEY, *EVENT_FIELDS, F.coalesce(F.col(CORRUPT_FIELD), unread).alias("corrupt"), *extra
     )
 
 

@@ -40,9 +40,12 @@ def test_event_lookup_prunes_columns(spark, sf01):
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in text
 
 
-def test_event_filters_do_not_parse_again(spark, sf01):
-    for df in (events.events_by_user(spark, sf01), events.events_by_item(spark, sf01, 7), events.model_monitor(spark, sf01)):
-        assert not re.search(r"^Condition\s*:.*from_json", plan_text(df), re.M)
+def test_each_event_is_parsed_once(spark, sf01):
+    # The parser of whole events is the one whose schema begins with userId.
+    for df in (events.decode_events(spark, sf01), events.type_events(spark, sf01), events.events_by_user(spark, sf01),
+               events.events_by_item(spark, sf01, 7), events.model_monitor(spark, sf01)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"from_json\(StructField\(userId", plan)) == 1
 
 
 def test_single_user_scoring_broadcasts_one_row(spark, sf01):
