@@ -9,7 +9,7 @@ just the row groups that hold its terms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import tokens
@@ -109,3 +109,23 @@ def search_titles(catalog: DataFrame, query: str) -> DataFrame:
 def best_title_match(catalog: DataFrame, query: str) -> DataFrame:
     """The top-ranked row of ``search_titles`` with all catalog columns, or no row."""
     return score_titles(catalog, query).orderBy(*rank_order()).limit(1).select(*CATALOG_COLUMNS, "score")
+
+
+def title_words(catalog: DataFrame) -> DataFrame:
+    """(word, titles): in how many distinct catalog rows each title token occurs."""
+    words = distinct_catalog(catalog).select(F.explode(F.array_distinct(tokens(F.col("title")))).alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("titles"))
+
+
+def suggest_words(words: DataFrame, k: int = 10) -> DataFrame:
+    """Per beginning of any word, the ``k`` words that complete it in the most titles; ties in code point order.
+
+    One row per (prefix, rank). A short prefix has very many words, but each task keeps only its best ``k``
+    before the shuffle (a window group limit), so no prefix gathers them all.
+    """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+    begun = words.select("word", "titles", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("typed"))
+    begun = begun.select(F.left("word", "typed").alias("prefix"), F.col("word").alias("suggestion"), "titles")
+    best = Window.partitionBy("prefix").orderBy(F.col("titles").desc(), "suggestion")
+    return begun.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("prefix", "rank", "suggestion", "titles")

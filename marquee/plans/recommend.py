@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from marquee.functions.events import typed_id
 from marquee.operators import ratings as rt
 from marquee.operators import scoring as sc
+from marquee.operators.affinity import liked_together
+from marquee.operators.evaluation import evaluate_recommendations as evaluate
 from marquee.operators.events import decode_messages
+from marquee.operators.segments import fit_segments
 from marquee.plans.catalog import load_catalog
-from marquee.session import read_table
+from marquee.session import read_table, scratch_path
 
 
 def _model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -87,6 +90,30 @@ def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.cold_start_report(read_table(spark, tables_dir, "ratings"), uf, itf)
 
 
+def recommend_new_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top-k unseen movies for raters without factors, using factors folded in from their ratings."""
+    uf, itf = _model(spark, tables_dir)
+    return sc.recommend_new_users(read_table(spark, tables_dir, "ratings"), uf, itf, k)
+
+
+def movies_liked_together(spark: SparkSession, tables_dir: str, k: int = 10, min_both: int = 5) -> DataFrame:
+    """Per movie, the movies that the same users like: "people who liked this also liked", without a trained model."""
+    return liked_together(read_table(spark, tables_dir, "ratings"), k, min_both)
+
+
+def evaluate_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Whether users go on to like the deployed model's top lists, beside lists of the most popular movies."""
+    uf, itf = _model(spark, tables_dir)
+    return evaluate(read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "rating_messages"), uf, itf, k)
+
+
+def audience_segments(spark: SparkSession, tables_dir: str, k: int = 8, path: str | None = None) -> DataFrame:
+    """Users of the deployed model grouped by taste; the segments' centres are written for assigning later users."""
+    users, centres = fit_segments(read_table(spark, tables_dir, "user_factors"), k)
+    centres.write.mode("overwrite").parquet(path or scratch_path(spark, "segment-centres"))
+    return users
+
+
 # Reference SQL (DuckDB dialect) over the raw tables as views.
 _VALID = """
 SELECT * FROM ratings
@@ -154,8 +181,17 @@ SELECT 'item', count(DISTINCT movie_id), count(*)
 FROM ({_VALID}) WHERE movie_id NOT IN (SELECT id FROM item_factors)
 """
 
-
-def recommend_new_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Top-k unseen movies for raters without factors, using factors folded in from their ratings."""
-    uf, itf = _model(spark, tables_dir)
-    return sc.recommend_new_users(read_table(spark, tables_dir, "ratings"), uf, itf, k)
+MOVIES_LIKED_TOGETHER_SQL = f"""
+WITH liked AS (
+  SELECT user_id, movie_id FROM ({_VALID}) GROUP BY user_id, movie_id
+  HAVING max({{'t': timestamp, 'r': rating}}).r >= 4),
+fans AS (SELECT movie_id, count(*) AS n FROM liked GROUP BY movie_id),
+pairs AS (SELECT a.movie_id, b.movie_id AS other_id, count(*) AS "both"
+          FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+          GROUP BY ALL HAVING count(*) >= 5),
+scored AS (SELECT p.*, "both" / (f.n + g.n - "both") AS similarity
+           FROM pairs p JOIN fans f USING (movie_id) JOIN fans g ON g.movie_id = other_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other_id) AS INTEGER) AS rank,
+       other_id, "both", similarity
+FROM scored QUALIFY rank <= 10
+"""

@@ -18,6 +18,11 @@ def best_title_match(spark: SparkSession, tables_dir: str, query: str = "night r
     return srch.best_title_match(load_catalog(spark, tables_dir), query)
 
 
+def catalog_search_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every beginning a user may type into the title search box, the title words that complete it."""
+    return srch.suggest_words(srch.title_words(load_catalog(spark, tables_dir)), k)
+
+
 # Reference SQL (DuckDB dialect) for the default query 'night river'.
 _SCORED = f"""
 WITH docs AS (
@@ -47,3 +52,16 @@ BEST_TITLE_MATCH_SQL = f"""
 SELECT movie_id, title, release_date, url, genre, score FROM ({_SCORED})
 ORDER BY round(score, 6) DESC, movie_id NULLS FIRST, title NULLS FIRST, url NULLS FIRST LIMIT 1
 """
+
+CATALOG_SEARCH_SUGGESTIONS_SQL = f"""
+WITH words AS (
+  SELECT word, count(*) AS titles
+  FROM (SELECT unnest(list_distinct(regexp_extract_all(lower(title), '[\\p{{L}}\\p{{N}}]+(?:''\\p{{L}}+)*'))) AS word
+        FROM (SELECT DISTINCT * FROM ({CATALOG_SQL})))
+  GROUP BY word)
+SELECT substring(word, 1, n) AS prefix,
+       CAST(row_number() OVER (PARTITION BY substring(word, 1, n) ORDER BY titles DESC, word) AS INTEGER) AS rank,
+       word AS suggestion, titles
+FROM (SELECT word, titles, unnest(range(1, length(word) + 1)) AS n FROM words)
+QUALIFY rank <= 10
+"""

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
 from marquee.operators import events as ev
+from marquee.operators import dashboard, duplicates
 from marquee.operators import ratings as rt
+from marquee.operators.migration import migrate
 from marquee.operators.users import recoded_users
-from marquee.plans.catalog import load_catalog
-from marquee.session import read_table, scratch_path
+from marquee.plans.catalog import CATALOG_SQL, load_catalog
+from marquee.session import read_table, scratch_path, stored
 from marquee.sources import jsonl, store
 from marquee.sources.topic import publish, read_topic_stream
 from marquee.streaming import jobs as sj
@@ -99,6 +101,30 @@ def sink_ensure_table(spark: SparkSession, tables_dir: str, root: str | None = N
     return store.read(spark, root, "ratings")
 
 
+def migrate_store(spark: SparkSession, tables_dir: str, root: str | None = None, fmt: str = "json", **options: str) -> DataFrame:
+    """Copy ratings, catalog and users into a store of another format and count the rows that differ."""
+    collections = {"ratings": read_table(spark, tables_dir, "ratings"), "catalog": load_catalog(spark, tables_dir),
+                   "users": read_table(spark, tables_dir, "users")}
+    return migrate(collections, root or scratch_path(spark, "migrated"), fmt, **options)
+
+
+def dashboard_ratings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the wide table behind the dashboards, one row per valid rating, and read it back."""
+    root = root or scratch_path(spark, "store")
+    wide = dashboard.dashboard_ratings(read_table(spark, tables_dir, "ratings"), load_catalog(spark, tables_dir),
+                                       read_table(spark, tables_dir, "users"))
+    store.overwrite(wide, root, "dashboard_ratings")
+    return store.read(spark, root, "dashboard_ratings")
+
+
+def merge_duplicate_movies(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bring movies catalogued under several ids together; ratings are written under each movie's smallest id."""
+    root = root or scratch_path(spark, "store")
+    same = stored(spark, duplicates.same_movies(read_table(spark, tables_dir, "movies")), "same-movies")
+    store.overwrite(duplicates.with_merged_ids(read_table(spark, tables_dir, "ratings"), same), root, "merged_ratings")
+    return duplicates.merged_movies(same, store.read(spark, root, "merged_ratings"))
+
+
 def clean_ratings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Mark every rating row kept or rejected; store kept and rejected rows separately."""
     root = root or scratch_path(spark, "store")
@@ -235,16 +261,10 @@ UNION ALL SELECT 'users', count(*) FROM users
 """
 
 
-def _catalog_sql() -> str:
-    from marquee.plans.catalog import CATALOG_SQL
-
-    return CATALOG_SQL
-
-
-SCAN_STORE_SQL = _catalog_sql()
+SCAN_STORE_SQL = CATALOG_SQL
 
 UPSERT_CATALOG_SQL = f"""
-SELECT movie_id, title, release_date, url, genre FROM (SELECT DISTINCT * FROM ({_catalog_sql()}))
+SELECT movie_id, title, release_date, url, genre FROM (SELECT DISTINCT * FROM ({CATALOG_SQL}))
 WHERE movie_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY title NULLS FIRST, release_date NULLS FIRST,
                                                         url NULLS FIRST, genre NULLS FIRST) = 1
@@ -257,3 +277,34 @@ UNION ALL
 SELECT 'movie', id, CAST(row_number() OVER (ORDER BY id) - 1 AS INTEGER)
 FROM (SELECT DISTINCT movie_id AS id FROM ratings WHERE movie_id IS NOT NULL)
 """
+
+MIGRATE_STORE_SQL = """
+SELECT 'ratings' AS collection, count(*) AS rows, 0 AS missing, 0 AS extra FROM ratings
+UNION ALL SELECT 'catalog', count(*), 0, 0 FROM movies
+UNION ALL SELECT 'users', count(*), 0, 0 FROM users
+"""
+
+DASHBOARD_RATINGS_SQL = f"""
+WITH m AS (SELECT movie_id, any_value(c) AS c FROM (SELECT DISTINCT movie_id, c FROM ({CATALOG_SQL}) AS c)
+           GROUP BY movie_id HAVING count(*) = 1),
+u AS (SELECT user_id, any_value(p) AS p FROM (SELECT DISTINCT user_id, p FROM users AS p) GROUP BY user_id HAVING count(*) = 1)
+SELECT r.user_id, r.movie_id, r.rating,
+       CASE WHEN r.timestamp BETWEEN 0 AND 253402300799
+            THEN CAST(CAST(make_timestamp(r.timestamp * 1000000) AS DATE) AS VARCHAR) END AS day,
+       c.title, c.release_date, c.genre, p.age, p.gender,
+       CASE WHEN p.occupation = 'Other' THEN 'other' ELSE p.occupation END AS occupation
+FROM ratings r LEFT JOIN m ON m.movie_id = r.movie_id LEFT JOIN u ON u.user_id = r.user_id
+WHERE r.user_id IS NOT NULL AND r.movie_id IS NOT NULL AND r.timestamp IS NOT NULL AND r.rating BETWEEN 1 AND 5
+"""
+
+MERGE_DUPLICATE_MOVIES_SQL = """
+WITH RECURSIVE keyed AS (
+  SELECT DISTINCT movie_id AS id, trim(regexp_replace(lower(title), ' +', ' ', 'g')) AS k FROM movies WHERE movie_id IS NOT NULL),
+link AS (SELECT DISTINCT a.id AS a, b.id AS b FROM keyed a JOIN keyed b ON a.k = b.k AND a.k <> '' AND a.id <> b.id),
+reach AS (SELECT DISTINCT id AS a, id AS b FROM keyed UNION SELECT r.a, l.b FROM reach r JOIN link l ON r.b = l.a),
+movie AS (SELECT a AS id, min(b) AS movie_id FROM reach GROUP BY a),
+rated AS (SELECT m.movie_id, count(*) AS n, count(DISTINCT user_id) AS raters FROM ratings r JOIN movie m ON m.id = r.movie_id
+          WHERE user_id IS NOT NULL AND timestamp IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY m.movie_id)
+SELECT movie_id, list(id ORDER BY id) AS movie_ids, coalesce(any_value(n), 0) AS ratings, coalesce(any_value(raters), 0) AS raters
+FROM movie LEFT JOIN rated USING (movie_id) GROUP BY movie_id
+"""
