@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm import line_dedup, mixing, packing, quality, queries, simhash
-from marquee.llm.common import stored
-from marquee.session import read_table
+from marquee.session import read_table, stored
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

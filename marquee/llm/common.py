@@ -1,68 +1,23 @@
-"""Helpers shared by the corpus operators: stored intermediates and connected components."""
+"""Helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marquee.session import scratch_path
-
 #: Blank characters that separate words: space and U+0009 to U+000D.
 BLANKS = " \t\n\x0b\x0c\r"
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Cuts the lineage: later reads prune columns, know the size, and survive lost executors.
-    """
-    path = scratch_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def bind(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 
 
-def connected_components(spark: SparkSession, links: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """The smallest node each linked node reaches, as rows (node, component).
+#: Lower-cases A-Z and turns every ASCII byte that is no letter or digit into a space; other bytes stay.
+_TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+
 
-    ``links`` has long columns a and b; direction, repeats and self-links do not matter. Nodes
-    without a link to another node are left out. Large-star and small-star steps alternate until
-    the links form stars; each step is a minimum per node (combined before the shuffle) and a join,
-    so no neighbourhood is ever gathered in one place, and every round is stored.
-    """
-    edges = stored(
-        spark,
-        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
-        "links",
-    )
-    for _ in range(max_rounds):
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        # Large star: every larger neighbour of u is tied to the smallest node around u.
-        large = (
-            both.where("v > u").join(lowest, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        )
-        large = stored(spark, large, "large-star")
-        # Small star: u and its smaller neighbours are tied to the smallest of them.
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        tied = large.join(lowest, "u")
-        small = (
-            tied.select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .unionByName(lowest.select("u", F.col("m").alias("v")))
-            .where("u <> v").distinct()
-        )
-        small = stored(spark, small, "small-star")
-        # Done when every node has one link and no link's target has a link of its own.
-        parents = small.groupBy("u").count()
-        open_nodes = parents.where("count > 1").select("u").unionByName(
-            small.join(parents.select(F.col("u").alias("v")), "v", "left_semi").select("u")
-        )
-        edges = small
-        if open_nodes.isEmpty():
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+def terms(text: bytes | None) -> list[bytes]:
+    """The terms of a UTF-8 text in order: runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased."""
+    return (text or b"").translate(_TERM_BYTES).split()

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import BLANKS, stored
+from marquee.llm.common import BLANKS
+from marquee.session import stored
 
 #: A line of more words than this is a passage, and counts as a run whatever its neighbours are.
 LONG_LINE_WORDS = 50

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import BLANKS, bind, stored
+from marquee.llm.common import BLANKS, bind
+from marquee.session import stored
 
 #: Words are hashed into so many buckets, which bounds the classifier.
 BUCKETS = 4096

@@ -7,6 +7,7 @@ again, its pieces are exchanged between partitions and packed anew.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from array import array
@@ -19,12 +20,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.common import stored
+from marquee.session import stored
 
-#: Words whose token ids a Python worker remembers before it starts anew.
-CACHED_WORDS = 1_000_000
+#: Words whose token ids a Python worker remembers, twice over: about 80 MB at most.
+CACHED_WORDS = 200_000
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _encoders: dict[str, WordIds] = {}
+#: Byte-level vocabularies write bytes without a visible Latin-1 character as U+0100 and on, in order.
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173)}
+#: A full stop or comma that belongs to a longer run of signs.
+_SIGN_RUN = re.compile(r"(?:[^\w\s]|_)[,.]\s")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -36,39 +41,51 @@ class WordIds(dict):
 
     For byte-level tokenizers that drop white space and lower-case, so that words can be encoded one
     by one. Plain Latin words, nearly all, go straight to the vocabulary model, and signs after a letter
-    are tokens of their own; any other word takes the tokenizer's full path.
+    are tokens of their own; any other word takes the tokenizer's full path. When the memory is full, the
+    words of the time before are forgotten unless they are asked for again.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         super().__init__()
+        self.before: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: str) -> bytes:
-        lower = word.lower()
-        if lower.isalpha() and max(lower) < "\u0250":
-            plain = lower if lower.isascii() else self.byte_level.pre_tokenize_str(lower)[0][0]
-            ids = _packed([t.id for t in self.model.tokenize(plain)])
-        elif "<|" not in word and (stem := word.rstrip(punctuation)) != word and stem[-1:].lower().isalpha():
-            ids = self[stem] + self[word[len(stem):]]
-        else:
-            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self.encode(word)
         if len(word) <= 64:
+            if len(self) >= CACHED_WORDS:
+                self.before = self.copy()
+                self.clear()
             self[word] = ids
         return ids
 
+    def encode(self, word: str) -> bytes:
+        lower = word.lower()
+        if lower.isalpha() and max(lower) < "\u0250":
+            plain = lower if lower.isascii() else lower.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            return _packed([t.id for t in self.model.tokenize(plain)])
+        if "<|" not in word and (stem := word.rstrip(punctuation)) != word and stem[-1:].lower().isalpha():
+            return self[stem] + self[word[len(stem):]]
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
 
 def token_ids(text: str | None, tokenizer_json: str) -> bytes:
     """The text's token ids as little-endian unsigned 32-bit integers; see ``WordIds`` for the tokenizers meant."""
     if tokenizer_json not in _encoders:
         _encoders[tokenizer_json] = WordIds(tokenizer_json)
-    known = _encoders[tokenizer_json]
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    return b"".join(map(known.__getitem__, (text or "").replace("\n", " ").split(" ")))
+    text = (text or "").replace("\n", " ")
+    # Fewer different words are asked for when case and single signs are set apart first. Special tokens keep
+    # their case, and a sigma's lower case depends on its place.
+    if "<|" not in text and "\u03a3" not in text:
+        text = text.lower()
+        if not _SIGN_RUN.search(text):
+            text = text.replace(", ", " , ").replace(". ", " . ")
+    return b"".join(map(_encoders[tokenizer_json].__getitem__, text.split(" ")))
 
 
 def document_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.llm.common import BLANKS, bind, stored
+from marquee.llm.common import BLANKS, bind
+from marquee.session import stored
 
 #: Transformed statistics, each with the least spread it is given. Most documents have no symbols
 #: and no repeats, so without a floor any symbol at all would be infinitely far away.

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import embeddings, line_dedup, mixing, packing, ppm, quality, repeats, simhash, token_counts, warc
+from marquee.llm import (
+    embeddings, lexical, line_dedup, mixing, packing, ppm, quality, repeats, resampling, simhash, token_counts, token_files, warc,
+)
 from marquee.session import read_table, scratch_path
 
 #: Share of the mixed corpus's tokens by domain.
@@ -75,3 +77,19 @@ def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     return repeats.remove_repeats(spark, read_table(spark, tables_dir, "documents"))
+
+
+def lexical_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, a first look for leaked test passages."""
+    return lexical.search_documents(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's word use."""
+    return resampling.resample(spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def token_files_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the binary training files, read back from them."""
+    return token_files.token_file_round_trip(spark, read_table(spark, tables_dir, "documents"), scratch_path(spark, "token-files"),
+                                             tokenizer_file("word_bpe_49k.json"))
