@@ -30,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated or left out so that domains reach their share of the tokens."""
-    return mixing.mix_documents(spark, docs, queries.labelled_domains(spark, tables_dir), queries.DOMAIN_TARGETS)
+    return mixing.mix_documents(spark, docs, queries.toxicity_domains(spark, tables_dir), queries.FILTERED_TARGETS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_run: int = 2) -> Da
         F.struct("doc_id", "text_hash", (F.col("first") + F.col("at")).alias("place")).alias("where"),
         F.slice("lines", F.col("at") + 1, F.col("length")).alias("lines")).distinct()
     runs = stored(spark, runs, "line-runs")
-    earliest = runs.groupBy("run").agg(F.min("where").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, so that both sides of the join are plain shuffles, of which Spark can split a very common run.
+    earliest = stored(spark, runs.groupBy("run").agg(F.min("where").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-runs")
     later = runs.join(earliest, "run").where(~F.col("where").eqNullSafe(F.col("kept")))
     return later.select("where.doc_id", "where.text_hash", F.explode("lines").alias("line")).groupBy(*_KEY).agg(
         F.sort_array(F.collect_set("line")).alias("removed"))
@@ -101,7 +102,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, min_run: int =
     removed = stored(spark, repeated_lines(spark, docs, min_run), "removed-lines").select(
         F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "removed")
     match = F.col("row.doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("row.text") == F.col("_hash"))
-    joined = docs.select(F.struct("*").alias("row")).join(removed, match, "left")
+    # One kind of join at every size: texts are shuffled once, however many lines are removed.
+    joined = docs.select(F.struct("*").alias("row")).join(removed.hint("merge"), match, "left")
     cut = F.pandas_udf(_without, "string")(F.col("row.text"), F.col("removed"))
     kept = [cut.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_lines_removed"]
     return joined.select(*kept, F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_lines_removed"))

@@ -22,8 +22,6 @@ from marquee.session import stored
 BUCKETS = 4096
 #: The classifier learns from about this many labelled documents at most, drawn by a hash of their ids.
 MAX_LABELLED = 20_000
-#: No document enters the mix more often than this, however scarce its domain.
-MAX_RATE = 4.0
 #: Words of a text are not independent evidence; together they count as no more than this many.
 EVIDENCE_WORDS = 200
 
@@ -81,8 +79,8 @@ def _rate(steps: list[np.ndarray], n_domains: int) -> Column:
     if steps:
         history = F.transform(F.split(F.lit(";".join(",".join(repr(float(v)) for v in s) for s in steps)), ";"),
                               lambda s: F.split(s, ",").cast("array<double>"))
-        rate = F.aggregate(history, rate, lambda r, s: F.least(F.lit(MAX_RATE), F.greatest(
-            F.lit(0.0), r - sum((F.get("posterior", F.lit(d)) * F.get(s, F.lit(d)) for d in range(n_domains)), F.lit(0.0)))))
+        rate = F.aggregate(history, rate, lambda r, s: F.greatest(
+            F.lit(0.0), r - sum((F.get("posterior", F.lit(d)) * F.get(s, F.lit(d)) for d in range(n_domains)), F.lit(0.0))))
     return rate
 
 
@@ -90,27 +88,32 @@ def document_rates(rows: DataFrame, targets: Sequence[float], tolerance: float =
     """Rate per row of ``rows`` (n_tokens, posterior) that brings expected domain tokens to ``targets``.
 
     Least squares in the metric that weighs a document's change by its tokens, so that long and short
-    documents of one kind get one rate. Each step is scaled by the inverse Gram matrix of the domains,
-    projected to rates from 0 to ``MAX_RATE``, and needs one pass that returns a sum per domain. Targets
-    out of reach are met as closely as the steps still gain anything.
+    documents of one kind get one rate. Each step is scaled by the inverse Gram matrix of the documents that
+    are still in the mix, then projected to rates of zero and above; it needs one pass that returns a few sums
+    per domain. Targets out of reach are met as closely as three more steps in a row still gain anything.
     """
     n = len(targets)
     p = [F.get("posterior", F.lit(d)) for d in range(n)]
-    gram_row = rows.select(*[F.sum(F.col("n_tokens") * p[i] * p[j]) for i in range(n) for j in range(n)]).first()
-    gram = np.array([v or 0.0 for v in gram_row]).reshape(n, n)
-    goal = np.array(targets) / math.fsum(targets) * gram.sum()
+    share = np.array(targets) / math.fsum(targets)
     steps: list[np.ndarray] = []
-    before = math.inf
-    for _ in range(max_steps if gram.sum() > 0 else 0):
-        rate = _rate(steps, n)
-        now = np.array(rows.select(rate.alias("rate"), "n_tokens", "posterior").select(
-            *[F.sum(F.col("rate") * F.col("n_tokens") * p[d]) for d in range(n)]).first(), float)
-        miss = np.abs(now - goal).max() / gram.sum()
-        if miss <= tolerance or before - miss <= tolerance / 10:
+    best, kept, idle, total = math.inf, 0, 0, None
+    while len(steps) <= max_steps and idle < 3:
+        tokens = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+        sums = rows.select(_rate(steps, n).alias("rate"), "n_tokens", "posterior").select(
+            *[F.sum(F.col("rate") * F.col("n_tokens") * p[d]) for d in range(n)],
+            *[F.sum(tokens * p[i] * p[j]) for i in range(n) for j in range(n)]).first()
+        now, gram = np.array([v or 0.0 for v in sums[:n]]), np.array([v or 0.0 for v in sums[n:]]).reshape(n, n)
+        total = now.sum() if total is None else total  # every rate is one before the first step
+        if not total:
             break
-        before = miss
-        steps.append(np.linalg.pinv(gram, rcond=1e-9, hermitian=True) @ (now - goal))
-    return _rate(steps, n)
+        miss = np.abs(now - share * total).max() / total
+        idle = 0 if miss < best - tolerance / 10 else idle + 1
+        if miss < best:
+            best, kept = miss, len(steps)
+        if miss <= tolerance:
+            break
+        steps.append(np.linalg.pinv(gram, rcond=1e-9, hermitian=True) @ (now - share * total))
+    return _rate(steps[:kept], n)
 
 
 def _copies(rate: Column, doc_id: Column, seed: int) -> Column:

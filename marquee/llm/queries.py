@@ -14,6 +14,8 @@ from marquee.session import read_table, scratch_path
 
 #: Share of the mixed corpus's tokens by domain.
 DOMAIN_TARGETS = {"clean": 0.97, "low_quality": 0.01, "toxic": 0.02}
+#: The same once the quality rules have taken the poor documents out.
+FILTERED_TARGETS = {"clean": 0.95, "toxic": 0.05}
 
 
 def tokenizer_file(name: str) -> str:
@@ -27,6 +29,12 @@ def labelled_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain"))
 
 
+def toxicity_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, domain) by toxicity alone, for documents that have passed the quality rules."""
+    domain = F.when(F.col("toxic") == 1, "toxic").otherwise("clean")
+    return read_table(spark, tables_dir, "labels").where("toxic = 1 or quality = 1").select("doc_id", domain.alias("domain"))
+
+
 def pack_token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096."""
     return packing.pack_documents(spark, read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))

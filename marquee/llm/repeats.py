@@ -203,7 +203,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, texts: DataFrame, lengt
     """
     long = docs.where(F.octet_length("text") >= length).select("doc_id", *_hashes(), "text")
     found = stored(spark, long.mapInPandas(_find_anchors(length), "key long, h1 long, h2 long, lo long, hi long, at long").distinct(), "anchors")
-    often = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", (F.col("n") > GROUP_ROWS).alias("often"))
+    # Stored, so that both sides of the join are plain shuffles, of which Spark can split a very common anchor.
+    often = stored(spark, found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", (F.col("n") > GROUP_ROWS).alias("often")), "repeated-keys")
     wanted = found.join(often, "key").groupBy(*_TEXT).agg(F.collect_list(F.struct("key", "lo", "hi", "at", "often")).alias("found"))
     chosen = stored(spark, wanted.join(texts.select(*_TEXT, "doc_id"), _TEXT), "repeated-anchors")
     match = (long["doc_id"].eqNullSafe(chosen["doc_id"])) & (long["h1"] == chosen["h1"]) & (long["h2"] == chosen["h2"])
@@ -233,28 +234,33 @@ def _remaining(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     n_spans += 1
                 at = max(at, s["end"])
             rest = b"".join([*kept, data[at:]])
-            out.append((h1, h2, len(data) - len(rest), n_spans, hashlib.sha256(rest).hexdigest()))
-        yield pd.DataFrame(out, columns=[*_TEXT, "n_removed", "n_spans", "kept_sha256"])
+            out.append((h1, h2, len(data) - len(rest), n_spans, hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "ignore")))
+        yield pd.DataFrame(out, columns=[*_TEXT, "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) after removing every byte covered by a
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, text) after removing every byte covered by a
     ``length``-byte string that starts anywhere else as well, in the same document or another.
 
-    Texts are UTF-8 bytes; null counts as empty. Whole copies, repeated rows included, lose everything
+    Texts are UTF-8 bytes; null counts as empty. ``n_bytes`` is the size before, and ``text`` what is left, without
+    the rest of a character that was cut through. Whole copies, repeated rows included, lose everything
     if they are long enough, and only one of them is searched.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = stored(spark, docs.select("doc_id", *_hashes(), F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha256")), "text-digests")
-    texts = stored(spark, rows.where(F.col("n_bytes") >= length).groupBy(*_TEXT).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "distinct-texts")
+    rows = docs.where(F.octet_length("text") >= length).select("doc_id", *_hashes())
+    texts = stored(spark, rows.groupBy(*_TEXT).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "distinct-texts")
     spans = repeated_spans(spark, docs, texts, length).groupBy(*_TEXT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     spans = stored(spark, spans.join(texts.where("n = 1"), _TEXT).select(*_TEXT, "spans"), "repeated-spans")
     single = docs.where(F.octet_length("text") >= length).select(*_hashes(), "text").join(spans, _TEXT)
-    changed = single.mapInPandas(_remaining, "h1 long, h2 long, n_removed long, n_spans long, kept_sha256 string")
-    gone = texts.where("n > 1").select(*_TEXT, F.lit(True).alias("gone"))
-    out = rows.join(changed, _TEXT, "left").join(gone, _TEXT, "left")
-    all_gone = F.col("gone").isNotNull()
+    changed = single.mapInPandas(_remaining, "h1 long, h2 long, n_removed long, n_spans long, kept_sha256 string, kept string")
+    gone = texts.where("n > 1").select(*_TEXT, F.lit(None).cast("long").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+                                       F.sha2(F.lit(""), 256).alias("kept_sha256"), F.lit("").alias("kept"))
+    changed = stored(spark, changed.unionByName(gone), "shortened-texts")
+    n_bytes = F.octet_length("text").cast("long")
+    # One kind of join at every size: texts are shuffled once, however many of them are shortened.
+    out = docs.select("doc_id", *_hashes(), "text").join(changed.hint("merge"), _TEXT, "left")
+    touched = F.col("n_spans").isNotNull()
     return out.select(
-        "doc_id", "n_bytes", F.when(all_gone, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(all_gone, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(all_gone, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"))
+        "doc_id", n_bytes.alias("n_bytes"), F.when(touched, F.coalesce("n_removed", n_bytes)).otherwise(0).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("kept_sha256", F.sha2("text", 256)).alias("kept_sha256"),
+        F.coalesce("kept", "text").alias("text"))

@@ -178,7 +178,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group; rows without an id all stay."""
+    """The rows of ``docs`` whose id is the smallest of its group; rows without an id, and repeated rows of one id, all stay."""
     found = near_duplicates(spark, docs.select("doc_id", "text"), shingle, max_bits)
     others = stored(spark, found.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(others, "doc_id", "left_anti")

@@ -146,13 +146,14 @@ def page_records(records: DataFrame) -> DataFrame:
     A revisit takes size and digest from the response it refers to, whose payload it shares.
     """
     page = lambda name: F.expr(f"try_cast(regexp_extract({name}, '^<urn:page:(-?[0-9]+)>$', 1) as bigint)")
-    named = records.select("payload_bytes", "payload_digest", _field("WARC-Type").alias("record_type"),
-                           _field("WARC-Record-ID").alias("id"), _field("WARC-Refers-To").alias("refers"))
-    named = named.select(page("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers").alias("refers_to"))
-    responses = named.where("record_type = 'response'")
-    first = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = named.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(first, "refers_to")
-    return responses.unionByName(revisits.select(*responses.columns))
+    named = records.select("payload_bytes", "payload_digest", _field("WARC-Type").alias("record_type"), _field("WARC-Record-ID").alias("id"),
+                           _field("WARC-Refers-To").alias("refers"), F.regexp_replace(_field("WARC-Payload-Digest"), "^sha256:", "").alias("named_digest"))
+    named = named.select(page("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers").alias("refers_to"), "named_digest")
+    responses = named.where("record_type = 'response'").drop("named_digest")
+    # Pages may share an id, so the digest tells which response is meant, and each one counts once.
+    first = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
+    revisits = named.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to", F.col("named_digest").alias("payload_digest"))
+    return responses.unionByName(revisits.join(first, ["refers_to", "payload_digest"]).select(*responses.columns))
 
 
 def archive_round_trip(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:

@@ -156,6 +156,30 @@ def test_mixing_meets_reachable_targets(spark):
     assert mixing.mix_documents(spark, docs, labels, {"good": 0.9, "bad": 0.1}).columns == docs.columns
 
 
+def test_mixing_rates_equal_a_direct_solution(spark):
+    gen = np.random.default_rng(1)
+    share, tokens = gen.dirichlet([4, 2, 1], 200), gen.integers(1, 900, 200)
+    goal = np.array([0.55, 0.3, 0.15])
+    rows = spark.createDataFrame([(int(n), p) for n, p in zip(tokens, share.tolist())], "n_tokens long, posterior array<double>")
+    got = np.array([r["rate"] for r in rows.withColumn("rate", mixing.document_rates(rows, goal.tolist())).collect()])
+    gram = (share * tokens[:, None]).T @ share
+    assert np.allclose(got, 1 - share @ np.linalg.solve(gram, tokens @ share - goal * tokens.sum()))
+
+
+def test_a_scarce_domain_may_need_many_copies(spark):
+    rows = spark.createDataFrame([(100, [0.999, 0.001])] * 500 + [(100, [0.1, 0.9])], "n_tokens long, posterior array<double>")
+    rated = rows.withColumn("rate", mixing.document_rates(rows, [0.97, 0.03])).toPandas()
+    mixed = (rated["rate"].to_numpy()[:, None] * np.stack(rated["posterior"])).sum(axis=0)
+    assert rated["rate"].min() >= 0 and rated["rate"].max() > 10 and abs(mixed[1] / mixed.sum() - 0.03) < 0.002
+
+
+def test_archives_of_pages_that_share_an_id(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "a" * 200), (1, "u", "a" * 200), (2, "u", "a" * 200), (1, "v", "b" * 200), (3, "v", "b" * 200)],
+                                  "page_id long, url string, html string")
+    got = warc.archive_round_trip(spark, pages, str(tmp_path / "shared")).select("page_id", "record_type", "refers_to").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(1, "response", None)] * 3 + [(2, "revisit", 1), (3, "revisit", 1)], key=repr)
+
+
 def test_archives_return_every_page_even_with_magic_inside(spark, tmp_path):
     inner = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     pages = [(1, None), (2, ""), (3, "a" * 100), (4, "a" * 100), (5, "b" * 99), (6, "b" * 99), (7, "x" * 9000 + inner + "y"), (8, "WARC/1.0\r\n" * 30), (9, "é" * 70), (10, "end")]
@@ -188,6 +212,7 @@ def test_repeated_strings_match_brute_force(spark):
         gone = {k for s in range(len(data) - 79) if seen[data[s:s + 80]] > 1 for k in range(s, s + 80)}
         rest = bytes(b for k, b in enumerate(data) if k not in gone)
         assert (r["n_removed"], r["n_spans"], r["kept_sha256"]) == (len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(rest).hexdigest())
+        assert (r["n_bytes"], r["text"]) == (len(data), rest.decode("utf-8", "ignore"))
 
 
 def test_language_model_equals_a_direct_computation(spark, docs):
