@@ -7,16 +7,19 @@ again, its pieces are exchanged between partitions and packed anew.
 
 from __future__ import annotations
 
+import codecs
 import re
 import struct
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +27,15 @@ from marquee.session import stored
 
 #: Words whose token ids a Python worker remembers, twice over: about 80 MB at most.
 CACHED_WORDS = 200_000
+#: Characters of text that are encoded together.
+CHARS_AT_ONCE = 1 << 24
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _encoders: dict[str, WordIds] = {}
 #: Byte-level vocabularies write bytes without a visible Latin-1 character as U+0100 and on, in order.
-_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173)}
+_UNSEEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+_BYTE_LETTERS = "".join(chr(256 + _UNSEEN.index(b)) if b in _UNSEEN else chr(b) for b in range(256))
 #: A full stop or comma that belongs to a longer run of signs.
-_SIGN_RUN = re.compile(r"(?:[^\w\s]|_)[,.]\s")
+_SIGN_RUN = re.compile(r"[,.](?<=[^\w\s].|_.)\s")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -51,12 +57,16 @@ class WordIds(dict):
         super().__init__()
         self.before: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model = self.tokenizer.model
+        self.tokenize = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
         ids = self.before.get(word)
         if ids is None:
-            ids = self.encode(word)
+            if word.isalpha() and word.islower() and (word.isascii() or max(word) < "\u0250"):
+                plain = word if word.isascii() else codecs.charmap_decode(word.encode(), "strict", _BYTE_LETTERS)[0]
+                ids = array("I", [t.id for t in self.tokenize(plain)]).tobytes()
+            else:
+                ids = self.encode(word)
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
                 self.before = self.copy()
@@ -65,27 +75,53 @@ class WordIds(dict):
         return ids
 
     def encode(self, word: str) -> bytes:
+        """The ids of a word with capitals, signs, digits or letters of other scripts."""
         lower = word.lower()
-        if lower.isalpha() and max(lower) < "\u0250":
-            plain = lower if lower.isascii() else lower.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            return _packed([t.id for t in self.model.tokenize(plain)])
+        if lower != word and lower.isalpha() and max(lower) < "\u0250":
+            return self[lower]
         if "<|" not in word and (stem := word.rstrip(punctuation)) != word and stem[-1:].lower().isalpha():
             return self[stem] + self[word[len(stem):]]
         return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
 
-def token_ids(text: str | None, tokenizer_json: str) -> bytes:
-    """The text's token ids as little-endian unsigned 32-bit integers; see ``WordIds`` for the tokenizers meant."""
-    if tokenizer_json not in _encoders:
-        _encoders[tokenizer_json] = WordIds(tokenizer_json)
+def _prepared(text: str | None) -> str:
+    """The text with case and single signs set apart, so that fewer different words are left.
+
+    Special tokens keep their case, and a sigma's lower case depends on its place.
+    """
     text = (text or "").replace("\n", " ")
-    # Fewer different words are asked for when case and single signs are set apart first. Special tokens keep
-    # their case, and a sigma's lower case depends on its place.
     if "<|" not in text and "\u03a3" not in text:
         text = text.lower()
         if not _SIGN_RUN.search(text):
             text = text.replace(", ", " , ").replace(". ", " . ")
-    return b"".join(map(_encoders[tokenizer_json].__getitem__, text.split(" ")))
+    return text
+
+
+def _encoded(texts: list[str], known: WordIds) -> Iterator[bytes]:
+    words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    each = words.flatten().dictionary_encode()  # every different word is looked up once
+    ids = [known[word] for word in each.dictionary.to_numpy(zero_copy_only=False).tolist()]
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    placed = pa.LargeListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<u4"))).take(each.indices)
+    data = placed.flatten().to_numpy().tobytes()
+    limits = 4 * placed.offsets.to_numpy()[words.offsets.to_numpy()]
+    for start, end in zip(limits[:-1].tolist(), limits[1:].tolist()):
+        yield data[start:end]
+
+
+def token_ids(texts: Iterable[str | None], tokenizer_json: str) -> Iterator[bytes]:
+    """Each text's token ids as little-endian unsigned 32-bit integers; see ``WordIds`` for the tokenizers meant."""
+    if tokenizer_json not in _encoders:
+        _encoders[tokenizer_json] = WordIds(tokenizer_json)
+    held, size = [], 0
+    for text in texts:
+        held.append(_prepared(text))
+        size += len(held[-1])
+        if size > CHARS_AT_ONCE:
+            yield from _encoded(held, _encoders[tokenizer_json])
+            held, size = [], 0
+    if held:
+        yield from _encoded(held, _encoders[tokenizer_json])
 
 
 def document_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int) -> DataFrame:
@@ -96,8 +132,8 @@ def document_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: i
         slot = 0
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = token_ids(text, tokenizer_json) + end
+            for doc_id, ids in zip(batch["doc_id"], token_ids(batch["text"], tokenizer_json)):
+                ids += end
                 for k, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
                     out.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part), slot))

@@ -130,9 +130,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([segment(doc_ids, sizes, bytes(ids))], pa.binary())], ["segment"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, found in zip(batch.column(0).to_pylist(), token_ids(texts, tokenizer_json)):
                 before = len(ids)
-                ids += token_ids(text.as_py(), tokenizer_json) + end
+                ids += found + end
                 doc_ids.append(doc_id)
                 sizes.append((len(ids) - before) // 4)
                 if len(ids) >= 4 * SEGMENT_IDS:
