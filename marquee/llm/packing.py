@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from marquee.session import stored
 
-#: Words whose token ids a Python worker remembers, twice over: about 80 MB at most.
-CACHED_WORDS = 200_000
+#: Words whose token ids a Python worker remembers, twice over: about 40 MB at most.
+CACHED_WORDS = 100_000
 #: Characters of text that are encoded together.
-CHARS_AT_ONCE = 1 << 24
+CHARS_AT_ONCE = 1 << 23
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _encoders: dict[str, WordIds] = {}
 #: Byte-level vocabularies write bytes without a visible Latin-1 character as U+0100 and on, in order.
