@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.events import typed_id
 from marquee.operators import ratings as rt
 from marquee.operators import scoring as sc
 from marquee.operators.affinity import liked_together
 from marquee.operators.evaluation import evaluate_recommendations as evaluate
-from marquee.operators.events import decode_messages
 from marquee.operators.segments import fit_segments
 from marquee.plans.catalog import load_catalog
 from marquee.session import read_table, scratch_path
@@ -55,19 +55,10 @@ def recommend_unrated_for_user(spark: SparkSession, tables_dir: str, user_id: in
     return sc.score_unrated_for_user(uf, itf, read_table(spark, tables_dir, "ratings"), user_id)
 
 
-def active_stream_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users with a well-formed id in the live rating topic: the default request batch."""
-    events = decode_messages(read_table(spark, tables_dir, "rating_messages"))
-    return events.select(typed_id(F.col("userId")).alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
-
-
-def score_unrated(spark: SparkSession, tables_dir: str, users: DataFrame | None = None) -> DataFrame:
-    """Predictions of every unrated model-known movie for a batch of users.
-
-    The batch defaults to the users active on the live rating topic.
-    """
+def score_unrated(spark: SparkSession, tables_dir: str, users: DataFrame | Iterable[int] = range(1, 101)) -> DataFrame:
+    """Predictions of every unrated model-known movie for a batch of users: ids, or a table of ``user_id``."""
     uf, itf = _model(spark, tables_dir)
-    batch = users if users is not None else active_stream_users(spark, tables_dir)
+    batch = users if isinstance(users, DataFrame) else spark.createDataFrame([(int(u),) for u in users], "user_id long")
     return sc.score_unrated(uf, itf, read_table(spark, tables_dir, "ratings"), batch)
 
 
@@ -181,6 +172,12 @@ SELECT 'item', count(DISTINCT movie_id), count(*)
 FROM ({_VALID}) WHERE movie_id NOT IN (SELECT id FROM item_factors)
 """
 
+SCORE_UNRATED_SQL = f"""
+SELECT u.id AS user_id, i.id AS movie_id, {_DOT} AS als_prediction
+FROM user_factors u JOIN item_factors i ON u.id BETWEEN 1 AND 100
+WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.id AND r.movie_id = i.id)
+"""
+
 MOVIES_LIKED_TOGETHER_SQL = f"""
 WITH liked AS (
   SELECT user_id, movie_id FROM ({_VALID}) GROUP BY user_id, movie_id

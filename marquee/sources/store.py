@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,14 +56,39 @@ def read(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **opti
 _LOG = "_versions"
 
 
-_LOG_SCHEMA = "version int, folder string"
+class ConflictError(RuntimeError):
+    """Another writer has committed the same version of a collection."""
 
 
 def _log(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The version log of a collection; an empty log is created first if there is none."""
+    """(version, folder) of every committed version; an empty log is created first if there is none."""
     path = f"{collection_path(root, name)}/{_LOG}"
-    spark.createDataFrame([], _LOG_SCHEMA).write.mode("ignore").parquet(path)
-    return spark.read.parquet(path)
+    spark.createDataFrame([], "value string").write.mode("ignore").text(path)
+    return spark.read.text(path).select(F.split("value", " ")[0].cast("int").alias("version"), F.split("value", " ")[1].alias("folder"))
+
+
+def _record(spark: SparkSession, root: str, name: str, version: int, folder: str) -> None:
+    """Add a version to the log, or fail if another writer has already added that version.
+
+    The entry is written aside and then renamed to the version's own file name, which file systems refuse
+    when the name is taken.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    aside = hadoop.fs.Path(f"{collection_path(root, name)}/{_LOG}/.{folder}")
+    entry = hadoop.fs.Path(f"{collection_path(root, name)}/{_LOG}/v{version:08d}")
+    files = aside.getFileSystem(conf)
+    out = files.create(aside, False)
+    out.write(bytearray(f"{version} {folder}\n".encode()))
+    out.close()
+    keep_existing = spark.sparkContext._gateway.new_array(getattr(hadoop.fs, "Options$Rename"), 0)
+    try:
+        hadoop.fs.FileContext.getFileContext(files.getUri(), conf).rename(aside, entry, keep_existing)
+    except Py4JJavaError as error:
+        if not files.exists(entry):
+            raise
+        files.delete(aside, False)
+        raise ConflictError(f"another writer has committed version {version} of {name}; merge again") from error
 
 
 def latest_version(spark: SparkSession, root: str, name: str) -> tuple[int, str] | None:
@@ -73,26 +99,31 @@ def latest_version(spark: SparkSession, root: str, name: str) -> tuple[int, str]
 
 def read_latest(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Rows of the newest version; an empty frame of ``schema`` (or None) for a new collection."""
-    latest = latest_version(spark, root, name)
-    if latest is None:
+    return _read_version(spark, root, name, latest_version(spark, root, name), schema)
+
+
+def _read_version(spark: SparkSession, root: str, name: str, version: tuple[int, str] | None,
+                  schema: T.StructType | None = None) -> DataFrame | None:
+    if version is None:
         return spark.createDataFrame([], schema) if schema is not None else None
-    return spark.read.parquet(f"{collection_path(root, name)}/{latest[1]}")
+    return spark.read.parquet(f"{collection_path(root, name)}/{version[1]}")
 
 
-def commit_version(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` into a new, uniquely named folder, then record it as the next version.
+def commit_version(df: DataFrame, root: str, name: str, after: int | None = None) -> str:
+    """Write ``df`` into a new, uniquely named folder, then record it as the version following ``after``.
 
-    Nothing existing is overwritten: a writer that dies before the log entry leaves an
-    unreferenced folder, and readers keep seeing the previous version.
+    ``after`` is the number of the version that ``df`` builds on (0 for none); by default the newest one.
+    Nothing existing is overwritten: a writer that dies before the log entry leaves an unreferenced folder, and
+    readers keep seeing the previous version. If another writer has committed since, this fails with
+    ``ConflictError`` and changes nothing for readers.
     """
     spark = df.sparkSession
-    latest = latest_version(spark, root, name)
-    version = 1 if latest is None else latest[0] + 1
-    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-    base = collection_path(root, name)
-    df.write.mode("errorifexists").parquet(f"{base}/{folder}")
-    spark.createDataFrame([(version, folder)], _LOG_SCHEMA).write.mode("append").parquet(
-        f"{base}/{_LOG}")
+    if after is None:
+        latest = latest_version(spark, root, name)
+        after = latest[0] if latest else 0
+    folder = f"v{after + 1:08d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{collection_path(root, name)}/{folder}")
+    _record(spark, root, name, after + 1, folder)
     return folder
 
 
@@ -101,9 +132,11 @@ def merge_versioned(source: DataFrame, root: str, name: str, combine) -> DataFra
 
     ``combine(current, source)`` returns the merged rows; ``current`` is the newest version (an
     empty frame of the source's schema for a new collection). The returned frame reads the new
-    version, so callers see exactly what was committed.
+    version, so callers see exactly what was committed. Of merges that start from the same version, one
+    is committed and the others fail (see ``commit_version``).
     """
     spark = source.sparkSession
-    current = read_latest(spark, root, name, source.schema).select(*source.columns)
-    folder = commit_version(combine(current, source), root, name)
+    latest = latest_version(spark, root, name)
+    current = _read_version(spark, root, name, latest, source.schema).select(*source.columns)
+    folder = commit_version(combine(current, source), root, name, latest[0] if latest else 0)
     return spark.read.parquet(f"{collection_path(root, name)}/{folder}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import ratings as rt
@@ -125,3 +126,19 @@ def test_collections_in_another_format(spark):
     store.append(rows, root, "things", "orc", compression="zlib")
     store.append(rows, root, "things", "orc")
     assert sorted(r["id"] for r in store.read(spark, root, "things", "orc").collect()) == [1, 1, 2, 2]
+
+
+def test_of_two_merges_from_one_version_the_second_fails(spark):
+    root = scratch_path(spark, "store")
+    frame = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long")
+    store.merge_versioned(frame(1), root, "ids", lambda old, new: old.union(new))
+
+    def slow(old, new):
+        store.merge_versioned(frame(2), root, "ids", lambda o, n: o.union(n))  # another writer is faster
+        return old.union(new)
+
+    with pytest.raises(store.ConflictError):
+        store.merge_versioned(frame(3), root, "ids", slow)
+    assert sorted(r["id"] for r in store.read_latest(spark, root, "ids").collect()) == [1, 2]
+    store.merge_versioned(frame(3), root, "ids", lambda old, new: old.union(new))
+    assert sorted(r["id"] for r in store.read_latest(spark, root, "ids").collect()) == [1, 2, 3]
