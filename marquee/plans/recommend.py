@@ -11,9 +11,11 @@ from marquee.operators import ratings as rt
 from marquee.operators import scoring as sc
 from marquee.operators.affinity import liked_together
 from marquee.operators.evaluation import evaluate_recommendations as evaluate
+from marquee.operators.mailing import assign_offers
+from marquee.operators.reasons import with_reasons
 from marquee.operators.segments import fit_segments
 from marquee.plans.catalog import load_catalog
-from marquee.session import read_table, scratch_path
+from marquee.session import read_table, scratch_path, stored
 
 
 def _model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -87,6 +89,17 @@ def recommend_new_users(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return sc.recommend_new_users(read_table(spark, tables_dir, "ratings"), uf, itf, k)
 
 
+def recommend_with_reasons(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Every user's best unseen movies, each with the movie they liked that is most similar to it."""
+    top = stored(spark, recommend_top_k(spark, tables_dir, k).select("user_id", "rank", "movie_id"), "top-lists")
+    return with_reasons(top, read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "item_factors"))
+
+
+def plan_mailing(spark: SparkSession, tables_dir: str, most: int = 100, k: int = 10) -> DataFrame:
+    """The movie to feature in each user's mailing, from their top list, with no movie going to more than ``most`` users."""
+    return assign_offers(recommend_top_k(spark, tables_dir, k), most)
+
+
 def movies_liked_together(spark: SparkSession, tables_dir: str, k: int = 10, min_both: int = 5) -> DataFrame:
     """Per movie, the movies that the same users like: "people who liked this also liked", without a trained model."""
     return liked_together(read_table(spark, tables_dir, "ratings"), k, min_both)
@@ -192,3 +205,15 @@ SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similari
        other_id, "both", similarity
 FROM scored QUALIFY rank <= 10
 """
+
+RECOMMEND_WITH_REASONS_SQL = f"""
+WITH top AS ({RECOMMEND_TOP_K_SQL}),
+liked AS (SELECT user_id, movie_id FROM ({_VALID}) GROUP BY user_id, movie_id HAVING max({{'t': timestamp, 'r': rating}}).r >= 4),
+f AS (SELECT id, CAST(features AS DOUBLE[]) AS v, sqrt(list_dot_product(v, v)) AS length FROM item_factors),
+pairs AS (SELECT t.user_id, t.rank, l.movie_id AS because,
+                 CASE WHEN a.length * b.length > 0 THEN round(list_dot_product(a.v, b.v) / (a.length * b.length), 9) ELSE 0 END AS similarity
+          FROM top t JOIN liked l USING (user_id) JOIN f a ON a.id = t.movie_id JOIN f b ON b.id = l.movie_id),
+best AS (SELECT * FROM pairs WHERE similarity > 0
+         QUALIFY row_number() OVER (PARTITION BY user_id, rank ORDER BY similarity DESC, because) = 1)
+SELECT user_id, rank, t.movie_id, because, similarity FROM top t LEFT JOIN best USING (user_id, rank)
+"""

@@ -6,13 +6,16 @@ and returns what it stored, read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
 from marquee.operators import events as ev
-from marquee.operators import dashboard, duplicates
+from marquee.operators import dashboard, duplicates, erasure
 from marquee.operators import ratings as rt
+from marquee.operators.history import history_features
 from marquee.operators.migration import migrate
 from marquee.operators.users import recoded_users
 from marquee.plans.catalog import CATALOG_SQL, load_catalog
@@ -117,6 +120,24 @@ def dashboard_ratings(spark: SparkSession, tables_dir: str, root: str | None = N
     return store.read(spark, root, "dashboard_ratings")
 
 
+def build_history_features(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write a training table of ratings with what was known about user and movie just before, and read it back."""
+    root = root or scratch_path(spark, "store")
+    store.overwrite(history_features(read_table(spark, tables_dir, "ratings")), root, "history_features")
+    return store.read(spark, root, "history_features")
+
+
+def erase_users(spark: SparkSession, tables_dir: str, root: str | None = None,
+                users: DataFrame | Iterable[int] = range(1, 101)) -> DataFrame:
+    """Erase users (ids, or a table of ``user_id``) from the stores under ``root``, created from the tables where absent."""
+    root = root or scratch_path(spark, "store")
+    for name in erasure.USER_COLUMNS:
+        if not (store.is_complete(spark, root, name) or store.is_complete(spark, root, f"{name}_kept")):
+            store.overwrite(read_table(spark, tables_dir, name), root, name)
+    ids = users if isinstance(users, DataFrame) else spark.createDataFrame([(int(u),) for u in users], "user_id long")
+    return erasure.erase_users(spark, root, ids)
+
+
 def merge_duplicate_movies(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Bring movies catalogued under several ids together; ratings are written under each movie's smallest id."""
     root = root or scratch_path(spark, "store")
@@ -308,3 +329,13 @@ rated AS (SELECT m.movie_id, count(*) AS n, count(DISTINCT user_id) AS raters FR
 SELECT movie_id, list(id ORDER BY id) AS movie_ids, coalesce(any_value(n), 0) AS ratings, coalesce(any_value(raters), 0) AS raters
 FROM movie LEFT JOIN rated USING (movie_id) GROUP BY movie_id
 """
+
+HISTORY_FEATURES_SQL = """
+WITH r AS (SELECT DISTINCT user_id, movie_id, rating, timestamp FROM ratings
+           WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5
+             AND timestamp > 0 AND timestamp < 4102444800)
+SELECT *, count(*) OVER u AS user_ratings, avg(rating) OVER u AS user_mean, timestamp - max(timestamp) OVER u AS user_idle,
+       count(*) OVER m AS movie_ratings, avg(rating) OVER m AS movie_mean, timestamp - max(timestamp) OVER m AS movie_idle
+FROM r WINDOW u AS (PARTITION BY user_id ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+              m AS (PARTITION BY movie_id ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -51,6 +51,12 @@ def read(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **opti
     return spark.read.format(fmt).options(**options).load(collection_path(root, name))
 
 
+def is_complete(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether collection ``name`` exists and its last overwrite was finished, by the marker that Spark leaves."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{collection_path(root, name)}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 # ---- versioned collections ------------------------------------------------------------------
 
 _LOG = "_versions"
