@@ -148,6 +148,8 @@ def mcd_estimate(spark: SparkSession, rows: DataFrame, support: float = 0.75, st
         binned = near.groupBy(*GROUP, "bin").agg(
             F.count("*").alias("n"), *[F.sum(c).alias(f"s{i}") for i, c in enumerate(names)],
             *[F.sum(F.col(names[i]) * F.col(names[j])).alias(f"q{i}{j}") for i, j in _pairs()])
+        # Stored, so that rows are summed per bin before a group's few bins meet in one task.
+        binned = stored(spark, binned, "mcd-bins")
         group = Window.partitionBy(*GROUP)
         before = F.sum("n").over(group.orderBy("bin")) - F.col("n")
         chosen = binned.withColumn("before", before).withColumn("all", F.sum("n").over(group))
