@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee.llm.common import BLANKS, bind
+from marquee.operators.scoring import sized_broadcast
 from marquee.session import stored
 
 #: Transformed statistics, each with the least spread it is given. Most documents have no symbols
@@ -100,7 +101,7 @@ def _pairs() -> list[tuple[int, int]]:
 
 def with_distance(rows: DataFrame, fit: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance to the row's group; null where the group has no estimate."""
-    out = rows.join(fit, GROUP, "left")
+    out = rows.join(sized_broadcast(fit), GROUP, "left")
     for i, name in enumerate(FEATURES):
         rest = F.col(name) - F.col(f"m{i}")
         for j in range(i):
