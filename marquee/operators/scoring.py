@@ -10,22 +10,26 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.vectors import dot
+from marquee.operators.ranking import global_row_number
 from marquee.operators.ratings import rated_pairs, valid_ratings
+from marquee.session import stored
 
 # A factor table is broadcast to a join only when its estimated size is within this budget.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Block sizes of the blocked score matrix. Factor rows are replicated once per block of the other
-# side, so the shuffle grows as users x movies x (1/ITEM_BLOCK + 1/USER_BLOCK); a task's memory
-# does not grow with the blocks, since it scores SCORE_CHUNK users against its movies at a time.
-USER_BLOCK = 8192
+# Top lists: users per task group, and movies per band (movies are dealt into bands by the length of
+# their factors, longest first). A task scores SCORE_CHUNK users against SCORE_STEP movies at a time.
+USER_BLOCK = 32768
 ITEM_BLOCK = 16384
 SCORE_CHUNK = 256
+SCORE_STEP = 1024
+# Room for rounding in the bound on a score, which is rounded to 32 bits.
+BOUND_SLACK = 1 + 1e-6
 # Blocks where every pair is returned: a task hands over about four million scored pairs at a time.
 ALL_PAIRS_USER_BLOCK = 1024
 ALL_PAIRS_ITEM_BLOCK = 4096
@@ -136,120 +140,206 @@ def score_unrated_for_user(user_factors: DataFrame, item_factors: DataFrame, rat
     )
 
 
-def _block_scores(keep_all: bool, k: int):
-    """Pandas function scoring one (user block, movie block) cell of the blocked score matrix.
+def _block_scores(_key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+    """Scores of every unrated pair of one (user block, movie block) cell of the score matrix.
 
     The user side holds the block's factor rows (``kind`` 0) and the block's rated pairs
-    (``kind`` 1), so rated movies are masked out inside the task. With ``keep_all`` every unrated
-    pair is returned; otherwise, per user, the best min(k, unrated) movies of the block in
-    (score desc, movie_id asc) order, which is all an exact top-k needs from this block.
+    (``kind`` 1), so rated movies are masked out inside the task.
     """
+    factors = users[users["kind"] == 0]
+    if factors.empty or items.empty:
+        return pd.DataFrame({"user_id": [], "movie_id": [], "score": []})
+    items = items.sort_values("id", kind="stable")
+    ids = items["id"].to_numpy(dtype=np.int64)
+    item_mat = np.stack(items["features"].to_numpy()).astype(np.float64)
+    uids = factors["user_id"].to_numpy(dtype=np.int64)
+    user_mat = np.stack(factors["features"].to_numpy()).astype(np.float64)
+    rows, cols = _rated_cells(users[users["kind"] == 1], uids, ids)
+    unrated = np.ones((len(uids), len(ids)), dtype=bool)
+    unrated[rows, cols] = False
+    r, c = np.nonzero(unrated)
+    scores = (user_mat @ item_mat.T).astype(np.float32)
+    return pd.DataFrame({"user_id": uids[r], "movie_id": ids[c], "score": scores[r, c]})
+
+
+def _rated_cells(rated: pd.DataFrame, uids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the rated pairs among ``uids`` x ``ids``; pairs outside are left out."""
+    rows = pd.Index(uids).get_indexer(rated["user_id"].to_numpy(dtype=np.int64))
+    movies, order = rated["movie_id"].to_numpy(dtype=np.int64), np.argsort(ids, kind="stable")
+    cols = order[np.searchsorted(ids, movies, sorter=order).clip(0, len(ids) - 1)]
+    known = (rows >= 0) & (ids[cols] == movies)
+    return rows[known], cols[known]
+
+
+def _user_blocks(spark: SparkSession, n_users: int, user_block: int) -> int:
+    """At least two user blocks per core while blocks keep a chunk of users each, so small inputs spread evenly."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(n_users / user_block), min(2 * cores, math.ceil(n_users / SCORE_CHUNK)))
+
+
+def _cell_partitions(spark: SparkSession, cells: int) -> int:
+    """Shuffle partitions for ``cells`` groups: one each, up to the session's number (at least two per core).
+
+    The factor rows are small next to the scoring work, so letting adaptive execution coalesce partitions
+    by bytes would pack many cells per task.
+    """
+    return min(cells, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism))
 
-    def run(_key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        factors = users[users["kind"] == 0]
-        if factors.empty or items.empty:
-            return pd.DataFrame({"user_id": [], "movie_id": [], "score": []})
-        items = items.sort_values("id", kind="stable")
-        ids = items["id"].to_numpy(dtype=np.int64)
-        item_mat = np.stack(items["features"].to_numpy()).astype(np.float64)
-        uids = factors["user_id"].to_numpy(dtype=np.int64)
-        user_mat = np.stack(factors["features"].to_numpy()).astype(np.float64)
-        # Rated pairs of the block as (row, column) cells, each once, ordered by row.
-        rated = users[users["kind"] == 1]
-        rows = pd.Index(uids).get_indexer(rated["user_id"].to_numpy(dtype=np.int64))
-        mids = rated["movie_id"].to_numpy(dtype=np.int64)
-        cols = np.searchsorted(ids, mids).clip(0, len(ids) - 1)
-        known = (rows >= 0) & (ids[cols] == mids)
-        cells = np.unique(rows[known].astype(np.int64) * len(ids) + cols[known])
-        rows, cols = cells // len(ids), cells % len(ids)
-        unrated = len(ids) - np.bincount(rows, minlength=len(uids))
-        out = []
-        for lo in range(0, len(uids), SCORE_CHUNK):
-            hi = min(lo + SCORE_CHUNK, len(uids))
-            scores = (user_mat[lo:hi] @ item_mat.T).astype(np.float32)
-            first, last = np.searchsorted(rows, [lo, hi])
-            excluded = np.zeros(scores.shape, dtype=bool)
-            excluded[rows[first:last] - lo, cols[first:last]] = True
-            if keep_all:
-                sel = ~excluded
-            else:
-                m = np.minimum(k, unrated[lo:hi])
-                if m.max() <= 0:
-                    continue
-                masked = np.where(excluded, np.float32(-np.inf), scores)
-                top = int(m.max())
-                # m-th best unrated score per user, then everything above it and enough equal
-                # scores, smallest ids first (items are sorted by id).
-                best = -np.sort(-np.partition(masked, len(ids) - top, axis=1)[:, len(ids) - top:], axis=1)
-                threshold = best[np.arange(hi - lo), np.maximum(m, 1) - 1]
-                above = masked > threshold[:, None]
-                equal = (masked == threshold[:, None]) & ~excluded
-                need = m - above.sum(axis=1)
-                sel = (above | (equal & (np.cumsum(equal, axis=1) <= need[:, None]))) & (m > 0)[:, None]
-            r, c = np.nonzero(sel)
-            out.append(pd.DataFrame({"user_id": uids[lo + r], "movie_id": ids[c], "score": scores[r, c]}))
-        if not out:
-            return pd.DataFrame({"user_id": [], "movie_id": [], "score": []})
-        return pd.concat(out, ignore_index=True)
 
-    return run
+def _block(c: str, n: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(c).cast("bigint")), F.lit(n)).cast("int")
 
 
-def _blocked_candidates(user_rows: DataFrame, history: DataFrame, item_factors: DataFrame, k: int,
-                        keep_all: bool, user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK,
-                        n_users: int | None = None) -> DataFrame:
-    """Candidate (user, movie, score) rows of unrated pairs from a blocked user x movie matrix.
+def _all_candidates(user_rows: DataFrame, history: DataFrame, item_factors: DataFrame, n_users: int,
+                    user_block: int, item_block: int) -> DataFrame:
+    """(user, movie, score) of every unrated pair, from a blocked user x movie matrix.
 
     Users are hashed into A blocks and movies into B blocks; each user factor row is replicated
     to the B movie blocks and each movie row to the A user blocks, while each rated pair goes to
     the one cell of its user and movie, unreplicated. A cogroup on (user block, movie block)
-    hands each task one bounded cell: scores are computed with BLAS inside the task, rated
-    movies are masked there, and only per-block candidates leave it, never all pairs.
-    ``n_users`` (an upper bound of the user rows) sizes the user blocks without running the
-    joins that build ``user_rows``.
+    hands each task one bounded cell, where scores are computed with BLAS and rated movies masked.
     """
-    n_users = user_rows.count() if n_users is None else n_users
     n_items = item_factors.count()
+    spark = user_rows.sparkSession
     if n_users == 0 or n_items == 0:
-        return user_rows.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
-    # At least two user blocks per core while blocks keep a chunk of users each, so small inputs
-    # still spread evenly over the cluster.
-    cores = user_rows.sparkSession.sparkContext.defaultParallelism
-    a = max(1, math.ceil(n_users / user_block), min(2 * cores, math.ceil(n_users / SCORE_CHUNK)))
-    b = max(1, math.ceil(n_items / item_block))
-
-    def block(c: str, n: int):
-        return F.pmod(F.xxhash64(F.col(c).cast("bigint")), F.lit(n)).cast("int")
-
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    a, b = _user_blocks(spark, n_users, user_block), max(1, math.ceil(n_items / item_block))
     features = user_rows.schema["features"].dataType
     factor_rows = user_rows.select(
         F.col("user_id").cast("bigint").alias("user_id"), "features",
         F.lit(None).cast("bigint").alias("movie_id"), F.lit(0).alias("kind"),
-        block("user_id", a).alias("ub"), F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("ib"),
+        _block("user_id", a).alias("ub"), F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("ib"),
     )
     rated = history.select(
         F.col("user_id").cast("bigint").alias("user_id"), F.lit(None).cast(features).alias("features"),
         F.col("movie_id").cast("bigint").alias("movie_id"), F.lit(1).alias("kind"),
-        block("user_id", a).alias("ub"), block("movie_id", b).alias("ib"),
+        _block("user_id", a).alias("ub"), _block("movie_id", b).alias("ib"),
     )
     items = item_factors.select(
         F.col("id").cast("bigint").alias("id"), "features",
-        block("id", b).alias("ib"), F.explode(F.sequence(F.lit(0), F.lit(a - 1))).alias("ub"),
+        _block("id", b).alias("ib"), F.explode(F.sequence(F.lit(0), F.lit(a - 1))).alias("ub"),
     )
-    # A fixed number of shuffle partitions: the factor rows are small next to the scoring work,
-    # so letting adaptive execution coalesce partitions by bytes would pack many cells per task.
-    # One partition per cell, up to the session's shuffle partitions (at least two per core);
-    # beyond that a task takes several cells, which keeps the shuffle's block count bounded.
-    spark = user_rows.sparkSession
-    limit = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * cores)
-    partitions = min(a * b, limit)
+    partitions = _cell_partitions(spark, a * b)
     left = factor_rows.unionByName(rated).repartition(partitions, "ub", "ib")
     right = items.repartition(partitions, "ub", "ib")
-    return (
-        left.groupBy("ub", "ib")
-        .cogroup(right.groupBy("ub", "ib"))
-        .applyInPandas(_block_scores(keep_all, k), CANDIDATE_SCHEMA)
-    )
+    return left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib")).applyInPandas(_block_scores, CANDIDATE_SCHEMA)
+
+
+def _best_of_band(k: int):
+    """Pandas function giving each user of a (user block, movie band) cell their ``k`` best unrated movies there.
+
+    A score is at most the product of both factors' lengths. Movies are taken longest first, and a user
+    is done when no later movie can reach their k-th best score so far, or the ``floor`` their row names.
+    """
+
+    def run(_key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        factors = users[users["kind"] == 0]
+        out = [pd.DataFrame({"user_id": [], "movie_id": [], "score": []})]
+        if factors.empty or items.empty:
+            return out[0]
+        item_mat = np.stack(items["features"].to_numpy()).astype(np.float64)
+        lengths = np.linalg.norm(item_mat, axis=1)
+        ids = items["id"].to_numpy(dtype=np.int64)
+        order = np.lexsort((ids, -lengths))
+        ids, item_mat, lengths = ids[order], item_mat[order], lengths[order] * BOUND_SLACK
+        uids = factors["user_id"].to_numpy(dtype=np.int64)
+        user_mat = np.stack(factors["features"].to_numpy()).astype(np.float64)
+        floors = factors["floor"].to_numpy(dtype=np.float32, na_value=np.nan)
+        floors = np.where(np.isnan(floors), np.float32(-np.inf), floors)
+        rated, seen = _rated_cells(users[users["kind"] == 1], uids, ids)
+        order = np.lexsort((seen, rated // SCORE_CHUNK))
+        rated, seen = rated[order], seen[order]
+        for lo in range(0, len(uids), SCORE_CHUNK):
+            mat, least = user_mat[lo:lo + SCORE_CHUNK], floors[lo:lo + SCORE_CHUNK].copy()
+            n = len(mat)
+            first, last = np.searchsorted(rated // SCORE_CHUNK, [lo // SCORE_CHUNK, lo // SCORE_CHUNK + 1])
+            rows, cols = rated[first:last] - lo, seen[first:last]
+            reach = np.linalg.norm(mat, axis=1)
+            # The best so far, ordered by user, score and id; ``last_id`` is the id of a user's k-th.
+            best = np.empty(0, np.int64), np.empty(0, np.float32), np.empty(0, np.int64)
+            last_id = np.full(n, np.iinfo(np.int64).max)
+            for start in range(0, len(ids), SCORE_STEP):
+                going = np.flatnonzero(reach * lengths[start] >= least)
+                if not len(going):
+                    break
+                scores = (mat[going] @ item_mat[start:start + SCORE_STEP].T).astype(np.float32)
+                place = np.full(n, -1)
+                place[going] = np.arange(len(going))
+                a, b = np.searchsorted(cols, [start, start + SCORE_STEP])
+                at = place[rows[a:b]]
+                scores[at[at >= 0], cols[a:b][at >= 0] - start] = -np.inf
+                cut = least[going]
+                if k < scores.shape[1] and np.isneginf(cut).any():
+                    cut = np.maximum(cut, np.partition(scores, -k, axis=1)[:, -k])
+                r, c = np.nonzero(scores >= cut[:, None])
+                new = going[r], scores[r, c], ids[start + c]
+                keep = (new[1] > least[new[0]]) | ((new[1] == least[new[0]]) & (new[2] < last_id[new[0]]) & ~np.isneginf(new[1]))
+                user, score, movie = (np.concatenate([x, y[keep]]) for x, y in zip(best, new))
+                order = np.lexsort((movie, -score, user))
+                user, score, movie = user[order], score[order], movie[order]
+                rank = np.arange(len(user)) - np.searchsorted(user, user)
+                full = rank == k - 1
+                least[user[full]], last_id[user[full]] = score[full], movie[full]
+                best = tuple(x[rank < k] for x in (user, score, movie))
+            out.append(pd.DataFrame({"user_id": uids[lo + best[0]], "movie_id": best[2], "score": best[1]}))
+        return pd.concat(out[1:], ignore_index=True)
+
+    return run
+
+
+def _best_candidates(user_rows: DataFrame, history: DataFrame, item_factors: DataFrame, n_users: int, k: int,
+                     user_block: int, item_block: int) -> DataFrame:
+    """(user, movie, score) rows that hold every user's ``k`` best unrated movies.
+
+    All users meet the band of movies with the longest factors first. Only users whose k-th best score a
+    shorter movie could still reach go on to further bands, as far as that is so. The result is exact for
+    any factors; the more the lengths differ, the fewer pairs are scored.
+    """
+    n_items = item_factors.count()
+    spark = user_rows.sparkSession
+    if n_users == 0 or n_items == 0:
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    a, b = _user_blocks(spark, n_users, user_block), math.ceil(n_items / item_block)
+    features = user_rows.schema["features"].dataType
+    users = user_rows.select(F.col("user_id").cast("bigint").alias("user_id"), "features", _block("user_id", a).alias("ub"))
+    rated = history.select(F.col("user_id").cast("bigint").alias("user_id"), F.col("movie_id").cast("bigint").alias("movie_id"),
+                           _block("user_id", a).alias("ub"))
+    items = item_factors.select(F.col("id").cast("bigint").alias("id"), "features")
+
+    def best(users: DataFrame, rated: DataFrame, items: DataFrame, cells: int) -> DataFrame:
+        left = users.select("*", F.lit(None).cast("bigint").alias("movie_id"), F.lit(0).alias("kind")).unionByName(
+            rated.select("*", F.lit(None).cast(features).alias("features"), F.lit(None).cast("float").alias("floor"), F.lit(1).alias("kind")))
+        partitions = _cell_partitions(spark, cells)
+        return left.repartition(partitions, "ub", "ib").groupBy("ub", "ib").cogroup(
+            items.repartition(partitions, "ub", "ib").groupBy("ub", "ib")).applyInPandas(_best_of_band(k), CANDIDATE_SCHEMA)
+
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(a - 1))).alias("ub")
+    if b > 1:
+        length = F.sqrt(dot("features", "features"))
+        placed = global_row_number(items.withColumn("length", length), [F.col("length").desc(), F.col("id")], "place")
+        items = placed.withColumn("ib", F.floor((F.col("place") - 1) / item_block).cast("int"))
+    else:
+        items = items.withColumn("ib", F.lit(0))
+    found = best(users.select("*", F.lit(0).alias("ib"), F.lit(None).cast("float").alias("floor")), rated.withColumn("ib", F.lit(0)),
+                 items.where("ib = 0").select("id", "features", "ib", every_block), a)
+    if b == 1:
+        return found
+    found = stored(spark, found, "best-of-longest")
+    # One length per band; bands get shorter, so those that a user still needs come first.
+    longest = [r["longest"] for r in items.where("ib > 0").groupBy("ib").agg(F.max("length").alias("longest")).orderBy("ib").collect()]
+    floors = found.groupBy("user_id").agg(F.count("*").alias("n"), F.min("score").alias("floor")).where(F.col("n") == k).drop("n")
+    reach = F.sqrt(dot("features", "features")) * BOUND_SLACK
+    bands = F.size(F.filter(F.array(*map(F.lit, longest)), lambda x: F.col("floor").isNull() | (x * F.col("reach") >= F.col("floor"))))
+    more = stored(spark, users.join(floors, "user_id", "left").withColumn("reach", reach).withColumn("bands", bands).drop("reach").where("bands > 0"), "users-to-go-on")
+    cells = more.groupBy("ub").agg(F.max("bands").alias("bands")).select(F.col("ub").alias("ub"), F.explode(F.sequence(F.lit(1), "bands")).alias("ib"))
+    n_cells = cells.count()
+    if not n_cells:
+        return found
+    band_of = sized_broadcast(items.where("ib > 0").select(F.col("id").alias("movie_id"), "ib"))
+    rated = rated.join(band_of, "movie_id").join(more.select("user_id", "bands"), "user_id").where("ib <= bands").drop("bands")
+    further = best(more.select("user_id", "features", "ub", "floor", F.explode(F.sequence(F.lit(1), "bands")).alias("ib")), rated,
+                   items.select("id", "features", "ib").join(F.broadcast(cells), "ib"), n_cells)
+    return found.unionByName(further)
 
 
 def _served(user_factors: DataFrame, users: DataFrame | None) -> DataFrame:
@@ -266,9 +356,9 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: D
     """Per user with factors: the k best-scored model-known movies the user has not rated.
 
     Ties go to the smaller movie id; rank is 1..k. ``users`` (a DataFrame with ``user_id``)
-    restricts the users served. Each block cell keeps at most k unrated movies per user, so a
-    user's candidates number at most k per movie block however many movies the user rated;
-    a per-user ``row_number`` (planned with a window group limit) keeps the best k.
+    restricts the users served. A user has at most k candidates from each band of movies that
+    could hold one of their best, however many movies the user rated; a per-user ``row_number``
+    (planned with a window group limit) keeps the best k.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
@@ -276,8 +366,7 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: D
     if users is not None:
         history = history.join(users.select("user_id").distinct(), "user_id", "left_semi")
     bound = user_factors.count() if users is None else users.count()
-    candidates = _blocked_candidates(_served(user_factors, users), history, item_factors, k, False,
-                                     user_block, item_block, bound)
+    candidates = _best_candidates(_served(user_factors, users), history, item_factors, bound, k, user_block, item_block)
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     return (
         candidates.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -300,8 +389,7 @@ def score_unrated(user_factors: DataFrame, item_factors: DataFrame, ratings: Dat
     checkpoint_root(ratings.sparkSession)
     batch = users.select("user_id").distinct().checkpoint(eager=True)
     history = rated_pairs(ratings).join(batch, "user_id", "left_semi")
-    candidates = _blocked_candidates(_served(user_factors, batch), history, item_factors, 0, True,
-                                     user_block, item_block, batch.count())
+    candidates = _all_candidates(_served(user_factors, batch), history, item_factors, batch.count(), user_block, item_block)
     return candidates.select("user_id", "movie_id", F.col("score").alias("als_prediction"))
 
 

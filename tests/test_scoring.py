@@ -7,7 +7,7 @@ import itertools
 import numpy as np
 import pytest
 
-from marquee.operators.scoring import recommend_top_k, score_unrated, score_unrated_for_user
+from marquee.operators.scoring import _best_candidates, recommend_top_k, score_unrated, score_unrated_for_user
 
 FACTORS = "id bigint, features array<float>"
 RATINGS = "user_id bigint, movie_id bigint, rating int, timestamp bigint"
@@ -47,6 +47,16 @@ def test_top_k_matches_brute_force(model, blocks):
     assert not any(u == 1 for u, *_ in got)  # the power rater has no unseen movie left
 
 
+def test_short_movies_that_cannot_reach_a_list_give_no_candidates(spark):
+    # Made-up factors: 5 long movies and 95 short ones, in bands of 5.
+    users = spark.createDataFrame([(u, [1.0, 0.1 * u]) for u in range(3)], "user_id bigint, features array<float>")
+    items = spark.createDataFrame([(i, [5.0 if i >= 95 else 0.1, 0.0]) for i in range(100)], FACTORS)
+    rated = spark.createDataFrame([(0, 95), (0, 96)], "user_id bigint, movie_id bigint")
+    got = _best_candidates(users, rated, items, 3, 4, 2, 5).groupBy("user_id").count().collect()
+    # Users 1 and 2 fill their list of 4 from the first band; user 0 has rated two of its movies and goes on.
+    assert {r["user_id"]: r["count"] for r in got} == {0: 3 + 19 * 4, 1: 4, 2: 4}
+
+
 def test_score_unrated_batch(spark, model):
     uf, itf, ratings, users, items, raw = model
     batch = spark.createDataFrame([(2,), (2,), (3,), (41,), (999,)], "user_id bigint")
