@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.events import movie_from_text
+from marquee.functions.events import EVENT_FIELDS, movie_from_text
 
 # Event feed fields as read: every value as text, so a repeated key keeps its last value; the
 # movie text is then shaped like the topic decoder shapes it.
@@ -52,5 +52,11 @@ def read_event_feed(spark: SparkSession, path: str, multiline: bool = True) -> D
     of parallelism); otherwise JSON Lines. Decoding follows the topic decoder: numbers become
     text, a field of the wrong shape becomes null and a repeated key takes its last value.
     """
-    raw = spark.read.schema(_FEED_TEXT_SCHEMA).option("multiLine", str(multiline).lower()).json(path)
+    if multiline:
+        # Spark's reader of multi-line JSON goes back to the file for every nested value read as text.
+        events = F.from_json("value", f"array<struct<{_FEED_TEXT_SCHEMA}>>")
+        unreadable = F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in EVENT_FIELDS]))
+        raw = spark.read.text(path, wholetext=True).select(F.inline(F.coalesce(events, unreadable)))
+    else:
+        raw = spark.read.schema(_FEED_TEXT_SCHEMA).json(path)
     return raw.select("userId", movie_from_text(F.col("movie")).alias("movie"), "rating", "timestamp")

@@ -89,3 +89,12 @@ def test_rating_lines_of_only_tabs_are_rows(spark, tmp_path):
     path.write_text("1\t2\t3\t4\n\t\t\t\n5\tx\t3.5\t 7\n")
     got = [tuple(r) for r in read_ratings_tsv(spark, str(path)).collect()]
     assert got == [(1, 2, 3, 4), (None, None, None, None), (5, None, None, None)]
+
+
+def test_event_feed_reads_each_file_once(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"userId": "1", "movie": {"movieId": 7}}, {"userId": "2"}]')
+    (tmp_path / "b.json").write_text("[]")
+    (tmp_path / "c.json").write_text('[{"userId": ')  # cut off on purpose for the test: gives a row of nulls
+    feed = read_event_feed(spark, str(tmp_path))
+    assert sorted(r["userId"] or "" for r in feed.collect()) == ["", "1", "2"]
+    assert "FileScan text" in feed._jdf.queryExecution().toString()
