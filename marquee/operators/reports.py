@@ -8,6 +8,8 @@ power rater) over many tasks instead of one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,26 @@ from marquee.functions.dates import epoch_day
 from marquee.functions.events import MAX_EVENT_EPOCH
 from marquee.operators.catalog import movie_genres
 from marquee.operators.ratings import valid_ratings
+from marquee.operators.scoring import sized_broadcast
 from marquee.operators.users import recode_occupation, stable_profiles
 
 
+#: Rows that one task groups at most, about; a group costs it around 100 bytes.
+ROWS_PER_TASK = 500_000
+#: Movie-genre pairs are sent to every task up to this size; a join by movie would bring a popular movie's raters to one task.
+GENRE_BYTES = 256 * 1024 * 1024
+
+
+def dealt_ratings(ratings: DataFrame, *keys: str) -> DataFrame:
+    """Valid ratings dealt by ``keys`` to tasks of about ``ROWS_PER_TASK`` rows.
+
+    Files are split by their compressed size, so one split can hold many millions of ratings, whose
+    groups would fill a task's memory before the first shuffle. Small logs stay as they are read.
+    """
+    tasks = math.ceil(ratings.count() / ROWS_PER_TASK)
+    return valid_ratings(ratings).repartition(tasks, *keys) if tasks > 1 else valid_ratings(ratings)
+
+
 def ratings_by_movie(ratings: DataFrame) -> DataFrame:
     """Per movie of valid rows: ratings, mean stars, distinct raters."""
     return valid_ratings(ratings).groupBy("movie_id").agg(
@@ -71,14 +90,14 @@ def genre_monthly_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     key: (movie, month, user) counts, then (genre, month, user), then (genre, month), so a
     blockbuster or a power rater is reduced map-side before each shuffle.
     """
-    dated = valid_ratings(ratings).withColumn("month", F.trunc(epoch_day(F.col("timestamp")), "month")).where(
+    dated = dealt_ratings(ratings, "movie_id", "user_id").withColumn("month", F.trunc(epoch_day(F.col("timestamp")), "month")).where(
         F.col("month").isNotNull()
     )
     cells = dated.groupBy("movie_id", "month", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars")
     )
     by_user = (
-        cells.join(movie_genres(catalog), "movie_id")
+        cells.join(sized_broadcast(movie_genres(catalog), GENRE_BYTES), "movie_id")
         .groupBy("genre", "month", "user_id")
         .agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
     )
