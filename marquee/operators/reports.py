@@ -70,9 +70,9 @@ def ratings_by_genre(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     Ratings are first reduced to (movie, user) counts, joined to the movie-genre pairs, then to
     (genre, user) and finally to genre, so no step shuffles raw rating rows twice.
     """
-    pairs = _per_pair(valid_ratings(ratings), "movie_id", "user_id")
+    pairs = _per_pair(dealt_ratings(ratings, "movie_id", "user_id"), "movie_id", "user_id")
     by_genre_user = (
-        pairs.join(movie_genres(catalog), "movie_id")
+        pairs.join(sized_broadcast(movie_genres(catalog), GENRE_BYTES), "movie_id")
         .groupBy("genre", "user_id")
         .agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
     )
