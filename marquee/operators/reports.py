@@ -192,7 +192,7 @@ def ratings_by_day(ratings: DataFrame) -> DataFrame:
     spread over reducers) gives both distinct counts; the rating count and star sum ride along on
     the user keys.
     """
-    dated = valid_ratings(ratings).withColumn("day", epoch_day(F.col("timestamp"))).where(
+    dated = dealt_ratings(ratings, "user_id", "movie_id").withColumn("day", epoch_day(F.col("timestamp"))).where(
         F.col("day").isNotNull()
     )
     # Grouping sets expand each row into its (day, user) and (day, movie) keys inside the scan's
