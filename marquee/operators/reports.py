@@ -39,7 +39,7 @@ def dealt_ratings(ratings: DataFrame, *keys: str) -> DataFrame:
 
 def ratings_by_movie(ratings: DataFrame) -> DataFrame:
     """Per movie of valid rows: ratings, mean stars, distinct raters."""
-    return valid_ratings(ratings).groupBy("movie_id").agg(
+    return dealt_ratings(ratings, "movie_id", "user_id").groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.avg("rating").alias("mean_rating"),
         F.countDistinct("user_id").alias("raters"),
