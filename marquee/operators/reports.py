@@ -230,7 +230,7 @@ def popular_movies_top_k(ratings: DataFrame, catalog: DataFrame, k: int = 20) ->
     """The k movies with the most distinct raters (ties: smaller id), mean stars and a title."""
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    stats = valid_ratings(ratings).groupBy("movie_id").agg(
+    stats = dealt_ratings(ratings, "movie_id", "user_id").groupBy("movie_id").agg(
         F.countDistinct("user_id").alias("raters"), F.avg("rating").alias("mean_rating")
     )
     top = stats.orderBy(F.col("raters").desc(), F.col("movie_id").asc()).limit(k)

@@ -9,7 +9,7 @@ from marquee.session import read_table
 from tests.conftest import as_multiset
 
 
-@pytest.mark.parametrize("name", ["genre_monthly_ratings", "ratings_by_genre", "ratings_by_day", "ratings_by_movie"])
+@pytest.mark.parametrize("name", ["genre_monthly_ratings", "ratings_by_genre", "ratings_by_day", "ratings_by_movie", "popular_movies_top_k"])
 def test_a_large_log_is_grouped_by_many_tasks_with_the_same_result(spark, sf001, monkeypatch, name):
     from marquee.plans import reports as plans
 
