@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from marquee.session import checkpoint_root
 LIKED_STARS = 4
 #: Likes of one user that are paired with each other at a time.
 CHUNK = 256
+#: Most active users whose likes are kept as the bits of one number per movie.
+MAX_ACTIVE = 62
 
 
 def likes(ratings: DataFrame) -> DataFrame:
@@ -49,14 +53,23 @@ def liked_together(ratings: DataFrame, k: int = 10, min_both: int = 5) -> DataFr
 
     Similarity is the users who like both over the users who like either. Partners need ``min_both``
     common fans; ties go to the smaller id. Movies with fewer fans than that are left out before pairs
-    are formed, since they cannot have a partner.
+    are formed, since they cannot have a partner. Of ``min_both`` common fans at least one is not among the
+    ``min_both - 1`` users with the most likes, so these users form no pairs, whose number grows with the
+    square of their likes. They are counted for the pairs that the others form.
     """
     checkpoint_root(ratings.sparkSession)
     liked = likes(ratings).checkpoint(eager=True)
-    fans = sized_broadcast(liked.groupBy("movie_id").agg(F.count("*").alias("fans")).where(F.col("fans") >= min_both).checkpoint(eager=True))
-    both = shared_likes(liked.join(fans, "movie_id", "left_semi")).where(F.col("both") >= min_both)
-    a, b = (fans.select(F.col("movie_id").alias(side), F.col("fans").alias(f"fans_{side}")) for side in "ab")
-    pairs = both.join(a, "a").join(b, "b").select(
+    per_movie = liked.groupBy("movie_id").agg(F.count("*").alias("fans")).where(F.col("fans") >= min_both)
+    most = liked.groupBy("user_id").agg(F.count("*").alias("n")).orderBy(F.col("n").desc(), "user_id").limit(min(max(min_both - 1, 0), MAX_ACTIVE))
+    active = [r["user_id"] for r in most.collect()]
+    # Bit i is set where the i-th of the most active users likes the movie.
+    bit = reduce(lambda bits, i: F.when(F.col("user_id") == active[i], F.lit(1 << i)).otherwise(bits), range(len(active)), F.lit(0)).cast("long")
+    by_active = liked.where(F.col("user_id").isin(active)).groupBy("movie_id").agg(F.bit_or(bit).alias("active"))
+    fans = sized_broadcast(per_movie.join(by_active, "movie_id", "left").fillna(0, "active").checkpoint(eager=True))
+    found = shared_likes(liked.where(~F.col("user_id").isin(active)).join(fans, "movie_id", "left_semi"))
+    a, b = (fans.select(F.col("movie_id").alias(side), F.col("fans").alias(f"fans_{side}"), F.col("active").alias(f"active_{side}")) for side in "ab")
+    both = F.col("both") + F.bit_count(F.col("active_a").bitwiseAND(F.col("active_b")))
+    pairs = found.where(F.col("both") >= min_both - len(active)).join(a, "a").join(b, "b").withColumn("both", both).where(F.col("both") >= min_both).select(
         "a", "b", "both", (F.col("both") / (F.col("fans_a") + F.col("fans_b") - F.col("both"))).alias("similarity"))
     sides = pairs.select(F.explode(F.array(
         F.struct(F.col("a").alias("movie_id"), F.col("b").alias("other_id"), "both", "similarity"),

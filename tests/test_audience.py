@@ -38,6 +38,23 @@ def test_liked_together_ignores_repeated_lines_and_old_opinions(spark):
     assert affinity.liked_together(spark.createDataFrame([], RATINGS)).collect() == []
 
 
+def test_the_most_active_users_form_no_pairs_but_count(spark, monkeypatch):
+    likes = {u: set(range(30)) for u in range(3)} | {u: set(range(u % 3, 8)) for u in range(10, 16)}
+    fans = {m: {u for u in likes if m in likes[u]} for m in range(30)}
+    want = {(a, b): (len(fans[a] & fans[b]), len(fans[a] & fans[b]) / len(fans[a] | fans[b]))
+            for a in fans for b in fans if a != b and len(fans[a] & fans[b]) >= 5}
+    paired, shared = set(), affinity.shared_likes
+
+    def watched(liked):
+        paired.update(r["user_id"] for r in liked.collect())
+        return shared(liked)
+
+    monkeypatch.setattr(affinity, "shared_likes", watched)
+    got = affinity.liked_together(spark.createDataFrame([(u, m, 5, 1) for u in likes for m in likes[u]], RATINGS), k=30).collect()
+    assert paired == {10, 11, 13, 14, 15}
+    assert {(r["movie_id"], r["other_id"]): (r["both"], r["similarity"]) for r in got} == want
+
+
 def test_popular_lists_skip_rated_movies(spark):
     places = spark.createDataFrame([(100 + p, p) for p in range(1, 31)], "movie_id long, place long")
     rated = {1: [], 2: [1, 2, 3, 7, 30], 3: list(range(1, 27)), 4: list(range(1, 31)), 5: [5, 5, 11]}
