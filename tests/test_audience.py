@@ -151,6 +151,16 @@ def test_segments_keep_their_laws(spark, sf01):
     assert (away[np.arange(len(of)), of - 1] <= away.min(axis=1) + 0.05).all()
 
 
+def test_all_starts_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(v) for v in rng.normal(size=3) + 9 * (i % 4)]) for i in range(400)]
+    passes, sums = [], segments._sums
+    monkeypatch.setattr(segments, "_sums", lambda points, centres: passes.append(len(centres)) or sums(points, centres))
+    users, centres = segments.fit_segments(spark.createDataFrame(rows, "id long, features array<float>"), k=4)
+    assert len({(r["user_id"] % 4, r["segment"]) for r in users.collect()}) == centres.count() == 4
+    assert passes[0] == passes[-1] == 6 and len(passes) < 30
+
+
 @pytest.mark.parametrize("lists", [[], [[0.0, 1.0]] * 3, [[0.0, 1.0], [1.0, 0.0], [0.0, 1.0]]])
 def test_few_different_tastes_are_segments_of_their_own(spark, lists):
     users, centres = segments.fit_segments(spark.createDataFrame(list(enumerate(lists)), "id long, features array<float>"), 4)
