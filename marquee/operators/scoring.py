@@ -22,11 +22,16 @@ from marquee.session import stored
 # A factor table is broadcast to a join only when its estimated size is within this budget.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Top lists: users per task group, and movies per band (movies are dealt into bands by the length of
-# their factors, longest first). A task scores SCORE_CHUNK users against SCORE_STEP movies at a time.
-USER_BLOCK = 32768
-ITEM_BLOCK = 16384
-SCORE_CHUNK = 256
+# Top lists: factor values that a task holds of its users, and of one band of movies (movies are dealt
+# into bands by the length of their factors, longest first).
+USER_VALUES = 2**20
+ITEM_VALUES = 2**21
+# Small inputs are spread over the cores in blocks of at least this many users.
+LEAST_USERS = 256
+# Users of similar taste rule out movies together, first in large groups, then in small ones.
+LARGE_GROUP = 2048
+SMALL_GROUP = 128
+# A task scores one small group against this many movies at a time.
 SCORE_STEP = 1024
 # Room for rounding in the bound on a score, which is rounded to 32 bits.
 BOUND_SLACK = 1 + 1e-6
@@ -172,18 +177,18 @@ def _rated_cells(rated: pd.DataFrame, uids: np.ndarray, ids: np.ndarray) -> tupl
 
 
 def _user_blocks(spark: SparkSession, n_users: int, user_block: int) -> int:
-    """At least two user blocks per core while blocks keep a chunk of users each, so small inputs spread evenly."""
+    """At least two user blocks per core while blocks keep enough users each, so small inputs spread evenly."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, math.ceil(n_users / user_block), min(2 * cores, math.ceil(n_users / SCORE_CHUNK)))
+    return max(1, math.ceil(n_users / user_block), min(2 * cores, math.ceil(n_users / LEAST_USERS)))
 
 
 def _cell_partitions(spark: SparkSession, cells: int) -> int:
-    """Shuffle partitions for ``cells`` groups: one each, up to the session's number (at least two per core).
+    """Shuffle partitions for ``cells`` groups: four each, so that few share one, up to the session's number (at least two per core).
 
     The factor rows are small next to the scoring work, so letting adaptive execution coalesce partitions
     by bytes would pack many cells per task.
     """
-    return min(cells, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism))
+    return min(4 * cells, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism))
 
 
 def _block(c: str, n: int) -> Column:
@@ -225,11 +230,64 @@ def _all_candidates(user_rows: DataFrame, history: DataFrame, item_factors: Data
     return left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib")).applyInPandas(_block_scores, CANDIDATE_SCHEMA)
 
 
+def _matrix(features: pd.Series) -> np.ndarray:
+    """A column of equally long arrays as the rows of one matrix."""
+    return np.concatenate(features.to_list()).reshape(len(features), -1).astype(np.float64)
+
+
+def _alike(directions: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row numbers in groups of at most ``size`` rows that point in similar directions."""
+    groups, waiting = [], [np.arange(len(directions))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= size:
+            groups.append(rows)
+            continue
+        x = directions[rows]
+        half = len(rows) // 2
+        order = np.argpartition(x[:, np.argmax(np.ptp(x, axis=0))], half)
+        waiting += [rows[order[:half]], rows[order[half:]]]
+    return groups
+
+
+def _reach(users: np.ndarray, movies: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """For each column of ``movies``, a bound on its product with any row of ``users`` (of length 1 or 0).
+
+    The users lie in a cone around their mean direction. A movie within the cone can reach its full length;
+    one outside reaches most with the nearest edge of the cone. ``squares`` are the movies' squared lengths.
+    """
+    middle = users.mean(axis=0)
+    length = np.linalg.norm(middle)
+    if length < 1e-3:
+        return np.sqrt(squares)
+    middle /= length
+    cosine = np.float32(max((users @ middle).min() - 1e-5, -1.0))
+    sine = np.sqrt(1 - cosine * cosine)
+    along = middle @ movies
+    aside = np.sqrt(np.maximum(squares - along * along, 0))
+    inside = along * sine >= aside * cosine
+    return np.where(inside, np.sqrt(squares), along * cosine + aside * sine)
+
+
+def _kth_best(users: np.ndarray, movies: np.ndarray, some: np.ndarray, rated: tuple[np.ndarray, np.ndarray], k: int) -> np.ndarray:
+    """Each user's ``k``-th best score with ``movies``, whose places are ``some``, without the (row, place) pairs ``rated``."""
+    if len(some) < k:
+        return np.full(len(users), -2, np.float32)
+    scores = users @ movies
+    rows, cols = rated
+    order = np.argsort(some)
+    at = order[np.searchsorted(some, cols, sorter=order).clip(0, len(some) - 1)]
+    known = some[at] == cols
+    scores[rows[known], at[known]] = -2
+    return np.partition(scores, -k, axis=1)[:, -k]
+
+
 def _best_of_band(k: int):
     """Pandas function giving each user of a (user block, movie band) cell their ``k`` best unrated movies there.
 
-    A score is at most the product of both factors' lengths. Movies are taken longest first, and a user
-    is done when no later movie can reach their k-th best score so far, or the ``floor`` their row names.
+    Users who point in similar directions share a bound on what a movie can score with any of them. Only
+    movies that could reach the ``k``-th best score already known for one of the group, or the ``floor`` that
+    their row names, are scored. The bounds only rule movies out: scores and order are exact.
     """
 
     def run(_key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
@@ -237,51 +295,86 @@ def _best_of_band(k: int):
         out = [pd.DataFrame({"user_id": [], "movie_id": [], "score": []})]
         if factors.empty or items.empty:
             return out[0]
-        item_mat = np.stack(items["features"].to_numpy()).astype(np.float64)
-        lengths = np.linalg.norm(item_mat, axis=1)
-        ids = items["id"].to_numpy(dtype=np.int64)
-        order = np.lexsort((ids, -lengths))
-        ids, item_mat, lengths = ids[order], item_mat[order], lengths[order] * BOUND_SLACK
-        uids = factors["user_id"].to_numpy(dtype=np.int64)
-        user_mat = np.stack(factors["features"].to_numpy()).astype(np.float64)
-        floors = factors["floor"].to_numpy(dtype=np.float32, na_value=np.nan)
-        floors = np.where(np.isnan(floors), np.float32(-np.inf), floors)
+        items = items.sort_values("id", kind="stable")
+        ids, item_mat = items["id"].to_numpy(dtype=np.int64), _matrix(items["features"])
+        user_mat = _matrix(factors["features"])
+        # Bounds are taken in 32 bits between users of length 1 and movies of length 1 at most.
+        longest = np.linalg.norm(item_mat, axis=1).max() or 1.0
+        lengths = np.linalg.norm(user_mat, axis=1)
+        lengths[lengths == 0] = 1.0
+        slack = np.float32((user_mat.shape[1] + 8) * 2.0**-22)
+        directions = (user_mat / lengths[:, None]).astype(np.float32)
+        # A last row of ones takes each user's least useful score off in the same product.
+        with_one = np.vstack([(item_mat / longest).T, np.ones(len(ids))]).astype(np.float32)
+        movies = with_one[:-1]
+        squares = np.einsum("ij,ij->j", movies, movies)
+        groups = [[large[small] for small in _alike(directions[large], SMALL_GROUP)] for large in _alike(directions, LARGE_GROUP)]
+        order = np.concatenate([small for large in groups for small in large])
+        user_mat, directions, scale = user_mat[order], directions[order], lengths[order] * longest
+        uids = factors["user_id"].to_numpy(dtype=np.int64)[order]
+        floors = factors["floor"].to_numpy(dtype=np.float64, na_value=-np.inf)[order]
+        least = np.maximum(floors / scale, -2).astype(np.float32)
         rated, seen = _rated_cells(users[users["kind"] == 1], uids, ids)
-        order = np.lexsort((seen, rated // SCORE_CHUNK))
-        rated, seen = rated[order], seen[order]
-        for lo in range(0, len(uids), SCORE_CHUNK):
-            mat, least = user_mat[lo:lo + SCORE_CHUNK], floors[lo:lo + SCORE_CHUNK].copy()
-            n = len(mat)
-            first, last = np.searchsorted(rated // SCORE_CHUNK, [lo // SCORE_CHUNK, lo // SCORE_CHUNK + 1])
-            rows, cols = rated[first:last] - lo, seen[first:last]
-            reach = np.linalg.norm(mat, axis=1)
-            # The best so far, ordered by user, score and id; ``last_id`` is the id of a user's k-th.
+        pairs = np.sort(rated * len(ids) + seen)
+        rated, seen = np.divmod(pairs, len(ids))
+
+        def seen_by(lo: int, hi: int) -> tuple[np.ndarray, np.ndarray]:
+            a, b = np.searchsorted(rated, [lo, hi])
+            return rated[a:b] - lo, seen[a:b]
+
+        def best_of(lo: int, hi: int, near: np.ndarray, near_one: np.ndarray, cols: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, ...]:
+            """(user, score, movie) of the best among ``near[cols]`` for users ``lo`` to ``hi``; none that scores below ``cut`` counts."""
+            worst, last = floors[lo:hi].astype(np.float32), np.full(hi - lo, len(ids))
             best = np.empty(0, np.int64), np.empty(0, np.float32), np.empty(0, np.int64)
-            last_id = np.full(n, np.iinfo(np.int64).max)
-            for start in range(0, len(ids), SCORE_STEP):
-                going = np.flatnonzero(reach * lengths[start] >= least)
-                if not len(going):
-                    break
-                scores = (mat[going] @ item_mat[start:start + SCORE_STEP].T).astype(np.float32)
-                place = np.full(n, -1)
-                place[going] = np.arange(len(going))
-                a, b = np.searchsorted(cols, [start, start + SCORE_STEP])
-                at = place[rows[a:b]]
-                scores[at[at >= 0], cols[a:b][at >= 0] - start] = -np.inf
-                cut = least[going]
-                if k < scores.shape[1] and np.isneginf(cut).any():
-                    cut = np.maximum(cut, np.partition(scores, -k, axis=1)[:, -k])
-                r, c = np.nonzero(scores >= cut[:, None])
-                new = going[r], scores[r, c], ids[start + c]
-                keep = (new[1] > least[new[0]]) | ((new[1] == least[new[0]]) & (new[2] < last_id[new[0]]) & ~np.isneginf(new[1]))
-                user, score, movie = (np.concatenate([x, y[keep]]) for x, y in zip(best, new))
+            wanted = near_one[:, cols]
+            over, waiting, held = np.empty((hi - lo, SCORE_STEP), np.float32), [], 0
+            for at in range(0, len(cols), SCORE_STEP):
+                some = wanted[:, at:at + SCORE_STEP]
+                useful = np.matmul(np.hstack([directions[lo:hi], -cut[:, None]]), some, out=over[:, :some.shape[1]]).max(axis=0) >= 0
+                waiting.append(at + np.flatnonzero(useful))
+                held += len(waiting[-1])
+                if held < SCORE_STEP and at + SCORE_STEP < len(cols):
+                    continue
+                some = np.concatenate(waiting)
+                waiting, held = [], 0
+                pair = np.flatnonzero(np.hstack([directions[lo:hi], -cut[:, None]]) @ wanted[:, some] >= 0)
+                user, movie = np.divmod(pair, max(1, len(some)))
+                movie = near[cols[some[movie]]]
+                score = np.einsum("ij,ij->i", user_mat[lo + user], item_mat[movie]).astype(np.float32)
+                keep = (score > worst[user]) | ((score == worst[user]) & (movie < last[user]))
+                if len(pairs):
+                    pair = (lo + user) * len(ids) + movie
+                    keep &= pairs[np.searchsorted(pairs, pair).clip(0, len(pairs) - 1)] != pair
+                user, score, movie = (np.concatenate([x, y[keep]]) for x, y in zip(best, (user, score, movie)))
                 order = np.lexsort((movie, -score, user))
                 user, score, movie = user[order], score[order], movie[order]
                 rank = np.arange(len(user)) - np.searchsorted(user, user)
                 full = rank == k - 1
-                least[user[full]], last_id[user[full]] = score[full], movie[full]
+                worst[user[full]], last[user[full]] = score[full], movie[full]
+                cut = np.maximum(cut, np.maximum(worst / scale[lo:hi], -2).astype(np.float32) - slack)
                 best = tuple(x[rank < k] for x in (user, score, movie))
-            out.append(pd.DataFrame({"user_id": uids[lo + best[0]], "movie_id": best[2], "score": best[1]}))
+            return best
+
+        def likeliest(reach: np.ndarray, n: int) -> np.ndarray:
+            return np.argpartition(reach, -n)[-n:] if n < len(reach) else np.arange(len(reach))
+
+        hi = 0
+        for large in groups:
+            lo, hi = hi, hi + sum(map(len, large))
+            reach = _reach(directions[lo:hi], movies, squares)
+            some = likeliest(reach, max(512, 4 * k))
+            least[lo:hi] = np.maximum(least[lo:hi], _kth_best(directions[lo:hi], movies[:, some], some, seen_by(lo, hi), k) - slack)
+            near = np.flatnonzero(reach >= least[lo:hi].min() - slack)
+            near_one, near_squares = with_one[:, near], squares[near]
+            end = lo
+            for small in large:
+                start, end = end, end + len(small)
+                mat, floor = directions[start:end], least[start:end]
+                reach = _reach(mat, near_one[:-1], near_squares)
+                some = likeliest(reach, max(64, 4 * k))
+                floor = np.maximum(floor, _kth_best(mat, near_one[:-1, some], near[some], seen_by(start, end), k) - slack)
+                user, score, movie = best_of(start, end, near, near_one, np.flatnonzero(reach >= floor.min() - slack), floor - slack)
+                out.append(pd.DataFrame({"user_id": uids[start + user], "movie_id": ids[movie], "score": score}))
         return pd.concat(out[1:], ignore_index=True)
 
     return run
@@ -351,14 +444,15 @@ def _served(user_factors: DataFrame, users: DataFrame | None) -> DataFrame:
 
 
 def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame,
-                    k: int = 10, users: DataFrame | None = None, user_block: int = USER_BLOCK,
-                    item_block: int = ITEM_BLOCK) -> DataFrame:
+                    k: int = 10, users: DataFrame | None = None, user_block: int | None = None,
+                    item_block: int | None = None) -> DataFrame:
     """Per user with factors: the k best-scored model-known movies the user has not rated.
 
     Ties go to the smaller movie id; rank is 1..k. ``users`` (a DataFrame with ``user_id``)
     restricts the users served. A user has at most k candidates from each band of movies that
     could hold one of their best, however many movies the user rated; a per-user ``row_number``
-    (planned with a window group limit) keeps the best k.
+    (planned with a window group limit) keeps the best k. Blocks of users and bands of movies follow
+    from the width of the factors unless given.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
@@ -366,6 +460,10 @@ def recommend_top_k(user_factors: DataFrame, item_factors: DataFrame, ratings: D
     if users is not None:
         history = history.join(users.select("user_id").distinct(), "user_id", "left_semi")
     bound = user_factors.count() if users is None else users.count()
+    if user_block is None or item_block is None:
+        first = item_factors.select(F.size("features").alias("width")).first()
+        width = max(1, first["width"]) if first else 1
+        user_block, item_block = user_block or max(1, USER_VALUES // width), item_block or max(1, ITEM_VALUES // width)
     candidates = _best_candidates(_served(user_factors, users), history, item_factors, bound, k, user_block, item_block)
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     return (

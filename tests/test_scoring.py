@@ -7,7 +7,7 @@ import itertools
 import numpy as np
 import pytest
 
-from marquee.operators.scoring import _best_candidates, recommend_top_k, score_unrated, score_unrated_for_user
+from marquee.operators.scoring import _best_candidates, _reach, recommend_top_k, score_unrated, score_unrated_for_user
 
 FACTORS = "id bigint, features array<float>"
 RATINGS = "user_id bigint, movie_id bigint, rating int, timestamp bigint"
@@ -57,6 +57,16 @@ def test_short_movies_that_cannot_reach_a_list_give_no_candidates(spark):
     assert {r["user_id"]: r["count"] for r in got} == {0: 3 + 19 * 4, 1: 4, 2: 4}
 
 
+def test_users_of_similar_taste_rule_out_movies_of_equal_length_together():
+    # Made-up factors: all movies are equally long, so their length alone rules none out.
+    rng = np.random.default_rng(8)
+    users, movies = rng.normal(size=(50, 8)) * 0.1 + np.eye(8)[0], rng.normal(size=(8, 3000))
+    users, movies = ((x / np.linalg.norm(x, axis=a, keepdims=True)).astype(np.float32) for x, a in ((users, 1), (movies, 0)))
+    scores, reach = users @ movies, _reach(users, movies, (movies**2).sum(axis=0))
+    assert (reach >= scores.max(axis=0) - 1e-5).all()
+    assert (reach >= np.sort(scores, axis=1)[:, -10].min()).mean() < 0.2
+
+
 def test_score_unrated_batch(spark, model):
     uf, itf, ratings, users, items, raw = model
     batch = spark.createDataFrame([(2,), (2,), (3,), (41,), (999,)], "user_id bigint")
